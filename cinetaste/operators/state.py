@@ -227,6 +227,21 @@ def current_preferences(eff: DataFrame) -> DataFrame:
     )
 
 
+STATE_TABLES = ["ratings", "moods", "dismissed", "watch_state", "subscriptions", "preferences"]
+
+
+def fold_state(eff: DataFrame) -> dict[str, DataFrame]:
+    """The six state tables from effects; catalog filters (poster, known film) apply on use."""
+    return {
+        "ratings": current_ratings(eff),
+        "moods": current_mood_reactions(eff),
+        "dismissed": current_dismissed(eff),
+        "watch_state": watchlist_state(eff),
+        "subscriptions": current_subscriptions(eff),
+        "preferences": current_preferences(eff),
+    }
+
+
 def resolve_locales(users: DataFrame, prefs: DataFrame, locales: DataFrame) -> DataFrame:
     """Country name (default Switzerland) and its code (default CH) per user."""
     countries = locales.where(F.col("kind") == "country").select(

@@ -47,6 +47,17 @@ def resolve_locales(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.resolve_locales(ST.active_users(eff), ST.current_preferences(eff), c.locales)
 
 
+def user_state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch fold of the whole log: per active user, state row counts and current settings.
+
+    The streamed state of ``streaming.user_state`` must always end equal to this.
+    """
+    from ..streaming.user_state import state_summary
+
+    eff = effects(spark, base_dir)
+    return state_summary(ST.active_users(eff), ST.fold_state(eff), catalog(spark, base_dir).films)
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 EFFECTS_CTE = """
