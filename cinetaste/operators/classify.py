@@ -14,9 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (
-    LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes, OneVsRest,
-)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import constants as K
+from ..functions.vectors import array_sum_agg
 from .ordering import global_positions, positions_within
 
 REQUIRED_LABEL_COLUMNS = ["keyword_id", "keyword_name", "assigned_moods", "assignment_type"]
@@ -287,47 +286,71 @@ def fit_mlp(train: DataFrame, names: list[str], seed: int = 42) -> Fitted:
 
 
 def fit_svm(train: DataFrame, names: list[str], n_features: int = 512, seed: int = 42) -> Fitted:
-    """Class-balanced RBF SVM approximated with random Fourier features.
-
-    gamma = 1 / (d * Var(X_train)); one-vs-rest linear SVMs on the random features;
-    class probabilities are a softmax of the one-vs-rest margins.
+    """Class-balanced RBF kernel SVM, approximated: least-squares SVM on random Fourier features.
+
+    gamma = 1 / (d * Var(X_train)) maps each embedding to ``n_features`` random
+    Fourier features (Rahimi and Recht, 2007).  Each class gets a one-vs-rest
+    least-squares SVM (Suykens and Vandewalle, 1999) with targets +1/-1 and the
+    balanced class weight ``n / (classes * n_class)`` per row; all classes share one
+    weighted Gram matrix, summed by Spark from one partial per partition, so the
+    fit is one pass over the training rows and a small solve on the driver.
+    Probabilities are a softmax of the one-vs-rest margins.
     """
-    arr = np.array([r["embedding"] for r in train.select("embedding").collect()], dtype=float)
-    d = arr.shape[1]
-    var = float(arr.var()) or 1.0
+    stats = train.select(F.posexplode("embedding").alias("_d", "_x")).agg(
+        F.var_pop("_x").alias("var"), F.max("_d").alias("d")).first()
+    d = int(stats["d"]) + 1
+    var = float(stats["var"] or 0.0) or 1.0
     gamma = 1.0 / (d * var)
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2 * gamma), size=(d, n_features))
     b = rng.uniform(0.0, 2 * math.pi, size=n_features)
     scale = math.sqrt(2.0 / n_features)
+    n_cls = len(names)
 
-    def rff(df: DataFrame) -> DataFrame:
-        schema = T.StructType(df.schema.fields + [T.StructField("_rff", T.ArrayType(T.DoubleType()))])
+    def features_of(emb: np.ndarray) -> np.ndarray:
+        z = scale * np.cos(emb @ w + b)
+        return np.hstack([z, np.ones((len(z), 1))])
+
+    def partial(batches):
+        g = np.zeros((n_features + 1, n_features + 1))
+        r = np.zeros((n_features + 1, n_cls))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = features_of(np.stack(pdf["embedding"].to_numpy()))
+            wt = pdf["weight"].to_numpy(dtype=float)
+            y = -np.ones((len(z), n_cls))
+            y[np.arange(len(z)), pdf["label"].to_numpy(dtype=int)] = 1.0
+            zw = z * wt[:, None]
+            g += z.T @ zw
+            r += zw.T @ y
+        yield pd.DataFrame({"g": [g.ravel()], "r": [r.ravel()]})
+
+    weighted = _class_weights(train, n_cls).select("embedding", "label", "weight")
+    sums = weighted.mapInPandas(partial, "g array<double>, r array<double>").agg(
+        array_sum_agg(F.col("g")).alias("g"), array_sum_agg(F.col("r")).alias("r")).first()
+    g = np.asarray(sums["g"], dtype=float).reshape(n_features + 1, n_features + 1)
+    r = np.asarray(sums["r"], dtype=float).reshape(n_features + 1, n_cls)
+    ridge = np.eye(n_features + 1) * (1.0 / max(train.count(), 1))
+    ridge[-1, -1] = 0.0  # the bias is not regularized
+    coef = np.linalg.lstsq(g + ridge, r, rcond=None)[0]
+
+    def predict(df: DataFrame) -> DataFrame:
+        schema = T.StructType(df.schema.fields + [
+            T.StructField("pred_index", T.DoubleType()), T.StructField("probs", T.ArrayType(T.DoubleType()))])
 
         def run(batches):
             for pdf in batches:
                 if len(pdf) == 0:
                     continue
-                z = scale * np.cos(np.stack(pdf["embedding"].to_numpy()) @ w + b)
+                m = features_of(np.stack(pdf["embedding"].to_numpy())) @ coef
+                e = np.exp(m - m.max(axis=1, keepdims=True))
                 pdf = pdf.copy()
-                pdf["_rff"] = list(z)
+                pdf["pred_index"] = m.argmax(axis=1).astype(float)
+                pdf["probs"] = list(e / e.sum(axis=1, keepdims=True))
                 yield pdf
 
-        return df.mapInPandas(run, schema).withColumn("features", array_to_vector("_rff")).drop("_rff")
-
-    weighted = _class_weights(train, len(names))
-    ovr = OneVsRest(classifier=LinearSVC(maxIter=200, regParam=1.0 / max(train.count(), 1)), weightCol="weight")
-    model = ovr.fit(rff(weighted))
-
-    def predict(df: DataFrame) -> DataFrame:
-        out = model.transform(rff(df))
-        raw = vector_to_array("rawPrediction")
-        m = F.array_max(raw)
-        ex = F.transform(raw, lambda r: F.exp(r - m))
-        tot = F.aggregate(ex, F.lit(0.0), lambda a, x: a + x)
-        return _out(out.withColumn("pred_index", F.col("prediction"))
-                    .withColumn("probs", F.transform(ex, lambda e: e / tot))
-                    .drop("features", "rawPrediction", "prediction"), names)
+        return _out(df.mapInPandas(run, schema), names)
 
     return Fitted("svm", names, predict)
 
