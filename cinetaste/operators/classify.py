@@ -272,15 +272,17 @@ def fit_naive_bayes(train: DataFrame, names: list[str]) -> Fitted:
 def fit_logistic(train: DataFrame, names: list[str]) -> Fitted:
     n = train.count()
     weighted = _class_weights(train, len(names))
+    # C = 1 on a summed loss is regParam = 1 / n on Spark's mean loss; tolerance 1e-4 as the
+    # usual lbfgs default for this model.
     lr = LogisticRegression(weightCol="weight", regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            maxIter=1000, family="multinomial", standardization=False)
+                            maxIter=1000, tol=1e-4, family="multinomial", standardization=False)
     model = lr.fit(_vec(weighted))
     return Fitted("logistic", names, lambda df: _ml_predict(model, names, df))
 
 
 def fit_mlp(train: DataFrame, names: list[str], seed: int = 42) -> Fitted:
     d = len(train.select("embedding").first()["embedding"])
-    mlp = MultilayerPerceptronClassifier(layers=[d, 128, 64, len(names)], maxIter=500, seed=seed)
+    mlp = MultilayerPerceptronClassifier(layers=[d, 128, 64, len(names)], maxIter=500, tol=1e-4, seed=seed)
     model = mlp.fit(_vec(train))
     return Fitted("mlp", names, lambda df: _ml_predict(model, names, df))
 
