@@ -12,7 +12,7 @@ tall factor kept as a DataFrame keyed by row or column id:
 * The random test matrix is generated per column id from a hash, so it is never
   materialized on the driver and is identical on every run.
 
-With ``l >= min(rows, columns)`` the range is captured exactly; otherwise two
+With ``l >= min(rows, columns)`` the range is captured exactly; otherwise five
 power iterations sharpen the leading subspace.  The projection ``X V`` is
 recomputed by join from the stored basis, so stored loadings and film vectors
 agree to rounding.
@@ -120,14 +120,18 @@ def _orthonormalize(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]
 
 
 def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
-                  power_iters: int = 2, seed: int = 42) -> SvdFit:
-    """Top-``k`` uncentered SVD of the sparse matrix ``x`` (``k`` capped at its rank)."""
+                  power_iters: int = 5, seed: int = 42) -> SvdFit:
+    """Top-``k`` uncentered SVD of the sparse matrix ``x`` (``k`` capped at its rank).
+
+    The sketch has ``max(2k, k + 10)`` columns and five power iterations, the usual
+    randomized-SVD defaults, unless it already spans the whole matrix.
+    """
     x = durable(x.select(F.col(row).alias("r"), F.col(col).alias("c"),
                          F.col(value).cast("double").alias("v"))
                 .where(F.col("v") != 0))
     dims = x.agg(F.countDistinct("r").alias("nr"), F.countDistinct("c").alias("nc")).first()
     n_rows, n_cols = int(dims["nr"]), int(dims["nc"])
-    width = min(n_rows, n_cols, 2 * k)
+    width = min(n_rows, n_cols, max(2 * k, k + 10))
     empty_basis = x.select("c").distinct().select(
         "c", F.array().cast("array<double>").alias("loadings"))
     if width == 0:
