@@ -225,9 +225,24 @@ def _out(df: DataFrame, names: list[str]) -> DataFrame:
         "probability", F.col("probs")[F.col("pred_index").cast("int")])
 
 
+MAX_REFERENCE_ROWS = 200_000
+
+
+def reference_rows(train: DataFrame) -> list:
+    """The labelled reference set shipped to every task for exact neighbour search.
+
+    Hand labels are bounded by human labelling; the count is checked before the
+    rows leave the executors, so an unexpectedly large set fails loudly.
+    """
+    n = train.count()
+    if n > MAX_REFERENCE_ROWS:
+        raise ValueError(f"{n} labelled rows exceed the exact-neighbour reference limit {MAX_REFERENCE_ROWS}")
+    return train.select("embedding", "label").collect()
+
+
 def fit_knn(train: DataFrame, names: list[str], k: int = 5) -> Fitted:
     """Exact k nearest neighbours against the (bounded) training matrix, equal votes."""
-    rows = train.select("embedding", "label").collect()
+    rows = reference_rows(train)
     x = np.array([r["embedding"] for r in rows], dtype=float)
     y = np.array([int(r["label"]) for r in rows])
     n_cls = len(names)
@@ -531,7 +546,7 @@ def cross_validate(rows: DataFrame, names: list[str], model: str, folds: int = 1
 def knn_k_sweep(splits: DataFrame, names: list[str], k_max: int = 20) -> DataFrame:
     """Train and validation accuracy of k-NN voting for k = 1..k_max (one neighbour table)."""
     train = with_label(splits.where(F.col("split") == "train"), names)
-    rows = train.select("embedding", "label").collect()
+    rows = reference_rows(train)
     x = np.array([r["embedding"] for r in rows], dtype=float)
     y = np.array([int(r["label"]) for r in rows])
     n_cls = len(names)

@@ -108,7 +108,19 @@ def _apply(t: DataFrame, key: str, mat: np.ndarray) -> DataFrame:
 
 
 def _orthonormalize(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]:
-    """An orthonormal basis of the span of ``t``'s columns (rank-revealing)."""
+    """An orthonormal basis of the span of ``t``'s columns (rank-revealing).
+
+    ``t`` is read twice (its Gram matrix, then the basis), so it is persisted in
+    between; the basis itself is written to the checkpoint folder.
+    """
+    t = t.persist()
+    try:
+        return _orthonormal_basis(t, key, width)
+    finally:
+        t.unpersist()
+
+
+def _orthonormal_basis(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]:
     g = _gram(t, width)
     lam, w = np.linalg.eigh(g)
     order = np.argsort(lam)[::-1]

@@ -19,6 +19,9 @@ def build_session(master: str | None = None, app_name: str = "cinetaste",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Vector sums are typed aggregates; keep up to 4096 groups per task in the hash map
+        # before falling back to sorting (the default of 128 sorts almost every vector sum).
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
