@@ -18,6 +18,8 @@ from ..operators import features as FE
 from ..operators.svd import SvdFit, truncated_svd
 from .common import catalog, output_dir, write_parquet
 
+_BUILDS: dict[tuple[str, str], "FeatureBuild"] = {}
+
 FEATURE_COLUMNS = [
     "film_id", "row_index", "keyword_vec", "director_vec", "actor_vec", "genre_vec",
     "decade_vec", "lang_vec", "runtime_score", "popularity_score", "quality",
@@ -192,7 +194,14 @@ def build_features(spark: SparkSession, base_dir: str, out_root: str | None = No
     feats = write_parquet(assemble_features(films, c.film_genres, c.genres, kfit, dfit, afit),
                           paths["features"])
     widths = {"keyword_vec": kfit.k, "director_vec": dfit.k, "actor_vec": afit.k}
-    return FeatureBuild(feats, paths, widths)
+    build = FeatureBuild(feats, paths, widths)
+    _BUILDS[(spark.sparkContext.applicationId, base_dir)] = build
+    return build
+
+
+def latest_build(spark: SparkSession, base_dir: str) -> FeatureBuild | None:
+    """The feature set this session last wrote for ``base_dir``, if any."""
+    return _BUILDS.get((spark.sparkContext.applicationId, base_dir))
 
 
 def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]) -> DataFrame:

@@ -42,9 +42,9 @@ def film_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[s
     """All ten families plus ``mood_vec`` (rules-only mood scores); with vector widths."""
     key = (spark.sparkContext.applicationId, base_dir)
     if key not in _BUILT:
-        from .features import build_features
+        from .features import build_features, latest_build
 
-        build = build_features(spark, base_dir)
+        build = latest_build(spark, base_dir) or build_features(spark, base_dir)
         c = catalog(spark, base_dir)
         genre = MO.genre_mood_signal(c.films, c.film_genres, c.genres)
         keyword = MO.keyword_mood_signal(c.films, c.film_keywords, c.keywords,
