@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import diagnostics as DG
 from ..operators import features as FE
 from .common import catalog
-from .features import BAYESIAN_QUALITY_SQL
+from .features import (
+    BAYESIAN_QUALITY_SQL, DECADE_ONEHOT_SQL, GENRE_MULTIHOT_SQL, LANGUAGE_ONEHOT_SQL, POPULARITY_NORM_SQL,
+    RUNTIME_NORM_SQL,
+)
 
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,3 +56,32 @@ select g.bin::int as bin, st.lo + g.bin * (st.hi - st.lo) / 100.0 as lo,
        coalesce(c.n, 0)::bigint as count, st.mean, st.median
 from range(100) g(bin) cross join st left join c on c.bin = g.bin
 """
+
+
+def _family(name: str, sql: str, col: str, is_vec: bool) -> str:
+    v = col if is_vec else f"[{col}]"
+    return f"""
+select '{name}' as feature, count(*)::bigint as rows, max(len({v}))::int as width,
+       min(list_min({v}))::double as min, max(list_max({v}))::double as max,
+       avg(case when len(list_filter({v}, lambda x: x <> 0)) > 0 then 1.0 else 0.0 end)::double as coverage
+from ({sql}) f"""
+
+
+FEATURE_SUMMARY_SQL = " union all ".join([
+    _family("genre", GENRE_MULTIHOT_SQL, "genre_vec", True),
+    _family("decade", DECADE_ONEHOT_SQL, "decade_vec", True),
+    _family("language", LANGUAGE_ONEHOT_SQL, "lang_vec", True),
+    _family("runtime", RUNTIME_NORM_SQL, "runtime_score", False),
+    _family("popularity", POPULARITY_NORM_SQL, "popularity_score", False),
+    _family("quality", BAYESIAN_QUALITY_SQL, "quality", False),
+])
+
+FILM_SIMILARITY_SQL = "with g as (" + GENRE_MULTIHOT_SQL + """),
+chosen as (select film_id from films order by popularity desc nulls last, film_id limit 20),
+v as (select film_id, genre_vec from g where film_id in (select film_id from chosen))
+select a.film_id as film_a, b.film_id as film_b,
+       list_inner_product(a.genre_vec, b.genre_vec)
+         / (sqrt(list_inner_product(a.genre_vec, a.genre_vec)) * sqrt(list_inner_product(b.genre_vec, b.genre_vec))
+            + 1e-9) as similarity
+from v a, v b
+"""
