@@ -147,3 +147,24 @@ select film_id,
         when vote_average * 10 <= 60 then 3 when vote_average * 10 <= 80 then 4 else 5 end)::int as band
 from doc
 """
+
+REGIONAL_RELEASE_DATE_SQL = "with " + LATEST_CTE + """,
+e as (select film_id, release_date as g,
+             coalesce(list_filter(coalesce(release_dates, []), lambda x: x.iso_3166_1 = 'CH')[1].release_dates, [])
+               as rels
+      from doc),
+p as (select film_id, g,
+        list_filter(rels, lambda x: x.type = 3 and x.release_date <> ''
+                                    and try_cast(x.release_date as timestamptz) is not null)[1].release_date as t3,
+        list_filter(rels, lambda x: x.type = 4 and x.release_date <> ''
+                                    and try_cast(x.release_date as timestamptz) is not null)[1].release_date as t4,
+        case when rels[1].release_date <> '' and try_cast(rels[1].release_date as timestamptz) is not null
+             then rels[1].release_date end as t0
+      from e)
+select film_id,
+       coalesce(strftime(try_cast(substr(coalesce(t3, t4, t0), 1, 10) as date), '%B %-d, %Y'),
+                case when g is null or g = '' then null
+                     when try_strptime(g, '%Y-%m-%d') is not null then strftime(strptime(g, '%Y-%m-%d'), '%B %-d, %Y')
+                     else g end) as display_date
+from p
+"""
