@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import details as DT
 from ..operators import state as ST
 from .common import catalog, output_dir, write_parquet
+from .state import EFFECTS_CTE
 
 
 def latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,10 +30,11 @@ def merge_crew(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_details(spark: SparkSession, base_dir: str, stored_ids: list[int] | None = None,
-                     out_root: str | None = None) -> DataFrame:
+                     out_root: str | None = None, details_table: str | None = None) -> DataFrame:
     """Rated films without stored details; fill those that have a document.
 
-    The filled films' normalized rows are appended to the details table.
+    The filled films' normalized rows are appended to ``details_table`` (the table
+    ``film_details_load`` wrote), or to a new table when none is given.
     """
     c = catalog(spark, base_dir)
     ratings = ST.current_ratings(ST.effects(c.user_actions))
@@ -40,7 +42,7 @@ def backfill_details(spark: SparkSession, base_dir: str, stored_ids: list[int] |
               if stored_ids else None)
     status = DT.backfill_candidates(ratings, c.film_details, c.films, stored)
     docs = DT.latest_documents(c.film_details).join(status.where("filled").select("film_id"), "film_id", "left_semi")
-    path = output_dir(spark, "film-details", out_root)
+    path = details_table or output_dir(spark, "film-details", out_root)
     docs_rows = DT.normalize_details(docs)
     docs_rows.write.mode("append").parquet(path)
     return status
@@ -168,3 +170,10 @@ select film_id,
                      else g end) as display_date
 from p
 """
+
+BACKFILL_DETAILS_SQL = "with " + EFFECTS_CTE + """,
+rated as (select distinct film_id from eff where effect = 'set_rating')
+select film_id, film_id in (select film_id from film_details) as filled,
+       film_id in (select film_id from films) as in_catalog
+from rated
+"""
