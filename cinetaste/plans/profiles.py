@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profiles as PR
 from ..operators import state as ST
+from ..session import durable
 from .common import Catalog, catalog, output_dir, write_parquet
 from .state import EFFECTS_CTE
 from .store import exact_features, exact_widths, film_features
@@ -27,13 +28,18 @@ class UserState:
         return ST.active_users(self.effects)
 
 
-def user_state(actions: DataFrame) -> UserState:
-    eff = ST.effects(actions)
+def user_state(actions: DataFrame, deduplicated: bool = False) -> UserState:
+    """State tables from raw actions, or from their effects when ``deduplicated``."""
+    eff = actions if deduplicated else ST.effects(actions)
     return UserState(eff, ST.current_ratings(eff), ST.current_mood_reactions(eff),
                      ST.current_dismissed(eff), ST.watchlist_state(eff))
 
 
-def state_of(c: Catalog) -> UserState:
+def state_of(c: Catalog, materialize: bool = False) -> UserState:
+    """The folded action log; ``materialize`` checkpoints the effects once for plans that read
+    them in many branches (profiles, pools and seen films), instead of re-folding per branch."""
+    if materialize:
+        return user_state(durable(ST.effects(c.user_actions)), deduplicated=True)
     return user_state(c.user_actions)
 
 
@@ -76,7 +82,7 @@ def profiles_of(spark: SparkSession, base_dir: str, s: UserState, users: DataFra
 
 
 def user_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiles_of(spark, base_dir, state_of(catalog(spark, base_dir)))
+    return profiles_of(spark, base_dir, state_of(catalog(spark, base_dir), materialize=True))
 
 
 def profile_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
