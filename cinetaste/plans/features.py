@@ -7,6 +7,7 @@ projection models, and verifies the result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,9 +179,13 @@ def assemble_features(films: DataFrame, film_genres: DataFrame, genres: DataFram
 def build_features(spark: SparkSession, base_dir: str, out_root: str | None = None) -> FeatureBuild:
     c = catalog(spark, base_dir)
     films = c.films
-    kfit, idf = fit_keyword_projection(films, c.film_keywords)
-    dfit = fit_director_projection(films, c.film_crew)
-    afit = fit_actor_projection(films, c.film_cast)
+    # The three fits are independent chains of small jobs: submitted together, their stages
+    # share the executors instead of leaving cores idle between passes.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        keyword = pool.submit(fit_keyword_projection, films, c.film_keywords)
+        director = pool.submit(fit_director_projection, films, c.film_crew)
+        actor = pool.submit(fit_actor_projection, films, c.film_cast)
+        (kfit, idf), dfit, afit = keyword.result(), director.result(), actor.result()
     root = output_dir(spark, "film-features", out_root)
     paths = {
         "features": f"{root}/film_features",
