@@ -244,3 +244,21 @@ left join (select * from vecs where fam = 'g') gq using (user_id)
 left join (select * from vecs where fam = 'd') dq using (user_id)
 left join (select * from vecs where fam = 'l') lq using (user_id)
 """
+
+
+def _fingerprints_as_of(where: str) -> str:
+    """Fingerprint per user and whether the user has a current rating, over events matching ``where``."""
+    body = PROFILE_FINGERPRINT_SQL[len("with "):].replace(
+        "from user_actions)", f"from user_actions where {where})")
+    return ("(with " + body.replace("select u.user_id, md5(", "select u.user_id, u.user_id in (select user_id from ratings)"
+                                    " as rated, md5(") + ")")
+
+
+PROFILE_REFRESH_SQL = f"""
+with before as {_fingerprints_as_of("ts < timestamp '2026-01-01 00:00:00'")},
+now as {_fingerprints_as_of("true")}
+select n.user_id, n.fingerprint,
+       (b.user_id is null or not b.rated or b.fingerprint <> n.fingerprint) as refreshed
+from now n left join before b using (user_id)
+where n.rated
+"""
