@@ -65,5 +65,14 @@ def assert_same(spark_df, base_dir: str, sql: str, places: int = 6):
     a = sorted((tuple(_norm(v, places) for v in r) for r in srows), key=repr)
     b = sorted((tuple(_norm(v, places) for v in r) for r in drows), key=repr)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    mism = [(x, y) for x, y in zip(a, b) if x != y]
+    mism = [(x, y) for x, y in zip(a, b) if not _close(x, y, places)]
     assert not mism, f"{len(mism)} rows differ, first: {mism[:3]}"
+
+
+def _close(x, y, places) -> bool:
+    """Equal, with floats allowed one unit apart in the last compared place (rounding boundaries)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= 10 ** -places * 1.5
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, places) for p, q in zip(x, y))
+    return x == y
