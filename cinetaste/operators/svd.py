@@ -135,7 +135,7 @@ def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
                   power_iters: int = 5, seed: int = 42) -> SvdFit:
     """Top-``k`` uncentered SVD of the sparse matrix ``x`` (``k`` capped at its rank).
 
-    The sketch has ``max(2k, k + 10)`` columns and five power iterations, the usual
+    The sketch has ``k + 10`` columns and five power iterations, the usual
     randomized-SVD defaults, unless it already spans the whole matrix.
     """
     x = durable(x.select(F.col(row).alias("r"), F.col(col).alias("c"),
@@ -143,7 +143,7 @@ def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
                 .where(F.col("v") != 0))
     dims = x.agg(F.countDistinct("r").alias("nr"), F.countDistinct("c").alias("nc")).first()
     n_rows, n_cols = int(dims["nr"]), int(dims["nc"])
-    width = min(n_rows, n_cols, max(2 * k, k + 10))
+    width = min(n_rows, n_cols, k + 10)
     empty_basis = x.select("c").distinct().select(
         "c", F.array().cast("array<double>").alias("loadings"))
     if width == 0:

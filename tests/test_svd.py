@@ -37,9 +37,9 @@ def _check(fit, m, r_ids, k):
     assert np.allclose(p @ p.T, ref, atol=1e-6)
 
 
-@pytest.mark.parametrize("k", [200, 5])
-def test_keyword_tfidf_svd_matches_numpy(spark, k):
-    c = catalog(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("folder,k", [("sf0.001", 200), ("sf0.001", 5), ("sf0.01", 50)])
+def test_keyword_tfidf_svd_matches_numpy(spark, folder, k):
+    c = catalog(spark, data_dir(folder))
     tfidf = FE.keyword_tfidf(c.films, c.film_keywords)
     m, r_ids = _dense(tfidf, "film_id", "keyword_id", "weight")
     fit = truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=k)
@@ -47,7 +47,7 @@ def test_keyword_tfidf_svd_matches_numpy(spark, k):
         _check(fit, m, r_ids, k)
     else:
         s = np.linalg.svd(m, compute_uv=False)
-        # Two power iterations: the leading values are close, never above the exact ones.
+        # Truncated sketch: the leading values are close, never above the exact ones.
         got = sorted(fit.singular_values, reverse=True)
         assert len(got) == k
         assert np.all(np.array(got) <= s[:k] * (1 + 1e-9))
