@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +126,9 @@ def profile_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-0
     """
     c = catalog(spark, base_dir)
     actions = c.user_actions
-    before = user_state(actions.where(F.col("ts") < F.to_timestamp(F.lit(cutoff))))
+    # The cutoff is a UTC wall time, whatever the session's time zone.
+    instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
+    before = user_state(actions.where(F.col("ts") < F.lit(instant)))
     root = output_dir(spark, "profiles", out_root)
     stored_fp = PR.profile_fingerprint(before.ratings, before.moods, before.dismissed)
     stored = write_parquet(profiles_of(spark, base_dir, before).join(stored_fp, "user_id"), f"{root}/v0")
