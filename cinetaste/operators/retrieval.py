@@ -57,7 +57,9 @@ def range_predicate(year_from: int = 1900, year_to: int = 2026, runtime_min: int
         pred = pred & F.col("runtime").between(runtime_min, runtime_max)
     if (rating_min, rating_max) != (0, 10):
         pred = pred & F.col("vote_average").between(rating_min, rating_max)
-    return F.coalesce(pred, F.lit(False))
+    # Used as a filter: a null (missing value) drops the row like false, and the bare
+    # comparisons reach the Parquet scan as pushed filters.
+    return pred
 
 
 def filter_ranges(films: DataFrame, **bounds) -> DataFrame:
@@ -149,7 +151,7 @@ def scan_list(films: DataFrame, n: int = K.MAX_PAGES * K.PAGE_SIZE, sort: str =
     A top-``n`` of one global sort, computed with a distributed take-ordered; its
     size is the parameter ``n``, so it is safe to hand to every user.
     """
-    cond = F.coalesce(F.col("vote_count") >= F.lit(min_votes), F.lit(False))
+    cond = F.col("vote_count") >= F.lit(min_votes)
     if predicate is not None:
         cond = cond & predicate
     rows = (films.where(cond).select("film_id", sort_value(sort).alias("_v"))
