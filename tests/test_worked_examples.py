@@ -161,3 +161,22 @@ def test_merge_crew_keeps_first_seen_jobs(spark):
     jobs = {r.person_id: r.jobs for r in out}
     assert jobs[5] == "Writer, Director"
     assert jobs[6] == ""
+
+
+def test_inferred_moods_keep_probabilities_from_five_percent_rounded(spark):
+    from pyspark.sql import types as T
+
+    from cinetaste.operators.classify import Fitted, RobustScaler, inferred_moods
+
+    names = ["Afraid", "Happy", "Sad"]
+    probs = {"alpha": [0.0499, 0.05, 0.9001], "beta": [0.33349, 0.33351, 0.333]}
+
+    def predict(df):
+        lookup = F.create_map(*[x for k, v in probs.items() for x in (F.lit(k), F.array(*[F.lit(p) for p in v]))])
+        return df.withColumn("probs", lookup[F.col("keyword_name")].cast(T.ArrayType(T.DoubleType())))
+
+    unlabeled = spark.createDataFrame([("alpha", [0.0]), ("beta", [0.0])], "keyword_name string, embedding array<double>")
+    got = {(r.keyword_name, r.mood): r.probability
+           for r in inferred_moods(Fitted("stub", names, predict), RobustScaler([0.0], [1.0]), unlabeled).collect()}
+    assert got == {("alpha", "happy"): 0.05, ("alpha", "sad"): 0.9,
+                   ("beta", "afraid"): 0.333, ("beta", "happy"): 0.334, ("beta", "sad"): 0.333}
