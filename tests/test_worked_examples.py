@@ -180,3 +180,11 @@ def test_inferred_moods_keep_probabilities_from_five_percent_rounded(spark):
            for r in inferred_moods(Fitted("stub", names, predict), RobustScaler([0.0], [1.0]), unlabeled).collect()}
     assert got == {("alpha", "happy"): 0.05, ("alpha", "sad"): 0.9,
                    ("beta", "afraid"): 0.333, ("beta", "happy"): 0.334, ("beta", "sad"): 0.333}
+
+
+def test_card_runtime_text_and_rating_band(spark):
+    df = spark.createDataFrame([(139, 2.0), (120, 2.01), (45, 8.0), (0, 8.01), (None, None), (-3, 10.0)],
+                               "runtime int, vote_average double")
+    got = [(r.t, r.b) for r in df.select(DT.runtime_text(F.col("runtime")).alias("t"),
+                                         DT.rating_band(F.col("vote_average")).alias("b")).collect()]
+    assert got == [("2h 19min", 1), ("2h 0min", 2), ("45 min", 4), (None, 5), (None, None), (None, 5)]
