@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from .huffman import encoded, read_ids, write_ids
 from .packing import packed
+from .pii import CHECKS, as_list, count_of, personal_data
 from .quality_rules import quality_rules
 from .simhash import near_duplicates
+from .syncmers import edit_resistance
 from .tables import shared_folder
 from .warc import read_warc, write_warc
 
@@ -65,3 +67,17 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = read_warc(spark, target, with_payload=False)
     return found.select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def syncmer_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return edit_resistance(_table(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, all spans and a digest of the strict kinds."""
+    found = personal_data(_table(spark, sf_dir, "documents"))
+    counts = [count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in CHECKS]
+    return found.select(
+        "row.doc_id", *counts, F.sha2(as_list(F.col("found"), CHECKS), 256).alias("base_sha256"),
+        as_list(F.col("found")).alias("spans"))

@@ -85,7 +85,7 @@ def write_warc(pages: DataFrame, target: str, id_col: str = "page_id", url_col:
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(map(pa.Scalar.as_py, batch[c]) for c in ("id", "kind", "url", "payload", "original")))
+        yield from zip(*((x.as_py() for x in batch[c]) for c in ("id", "kind", "url", "payload", "original")))
 
 
 def record_id(key: int | None, digest: bytes) -> str:
