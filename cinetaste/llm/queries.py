@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from .huffman import encoded, read_ids, write_ids
 from .packing import packed
 from .pii import CHECKS, as_list, count_of, personal_data
-from .quality_rules import quality_rules
+from .quality_rules import BLANK_RUN, BLANKS, quality_rules
 from .simhash import near_duplicates
+from .substrings import without_copied_passages
 from .syncmers import edit_resistance
 from .tables import shared_folder
 from .warc import read_warc, write_warc
@@ -81,3 +82,10 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "row.doc_id", *counts, F.sha2(as_list(F.col("found"), CHECKS), 256).alias("base_sha256"),
         as_list(F.col("found")).alias("spans"))
+
+
+def copied_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words removed from every document because an earlier one has the passage, and what is left."""
+    found = without_copied_passages(_table(spark, sf_dir, "documents"))
+    words = F.regexp_replace(F.btrim(F.coalesce("clean_text", F.lit("")), F.lit(BLANKS)), BLANK_RUN, " ")
+    return found.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
