@@ -15,6 +15,7 @@ from .simhash import near_duplicates
 from .substrings import without_copied_passages
 from .syncmers import edit_resistance
 from .tables import shared_folder
+from .toxicity import held_out, toxicity
 from .warc import read_warc, write_warc
 
 
@@ -89,3 +90,11 @@ def copied_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = without_copied_passages(_table(spark, sf_dir, "documents"))
     words = F.regexp_replace(F.btrim(F.coalesce("clean_text", F.lit("")), F.lit(BLANKS)), BLANK_RUN, " ")
     return found.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether its label was kept back from the fit."""
+    found = toxicity(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return found.select(
+        F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("spans").alias("n_spans"))
