@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .storage import folder, new_file
 from .tables import written
-from .tokens import IDS, WordEncoder
+from .tokens import IDS, encoder, joined_ids, load, words
 
 MAGIC = b"IDHUF1\0\0"
 SHORT = np.dtype("<u2")
@@ -34,15 +34,14 @@ def encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
     Null and empty texts have ``end_id`` alone.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
+    if load(tokenizer).get_vocab_size() > 1 << 16:
+        raise ValueError("ids of this tokenizer need more than 16 bits")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = WordEncoder(tokenizer), np.array([end_id], SHORT).tobytes()
-        if ids_of.tokenizer.get_vocab_size() > 1 << 16:
-            raise ValueError("ids of this tokenizer need more than 16 bits")
+        ids_of, known, end = encoder(tokenizer), {}, np.array([end_id], SHORT).tobytes()
         for batch in batches:
-            ids = [np.frombuffer(x, IDS).astype(SHORT).tobytes() + end
-                   for x in ids_of(x.as_py() for x in batch["text"])]
+            ids = [x.astype(SHORT).tobytes() + end for x in joined_ids(batch["words"], ids_of, known)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {kind}, ids binary")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import IDS, WordEncoder
+from .tokens import IDS, encoder, joined_ids, words
 
 #: A piece: length, index of its document in the group, first token.
 Piece = tuple[int, int, int]
@@ -40,17 +40,17 @@ def packed(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     ``sizes`` rise; a window is full, but for the last one of each task.
     """
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = WordEncoder(tokenizer), np.array([end_id], IDS).tobytes()
+        encode, known, end = encoder(tokenizer), {}, np.array([end_id], IDS).tobytes()
         number = TaskContext.get().partitionId() << 32
         step = number
         held: list = []  # (id, ids, first token, tokens of the document)
         tokens = 0
         for batch in batches:
-            for key, ids in zip(batch["id"], encode(x.as_py() for x in batch["text"])):
-                ids += end
+            for key, ids in zip(batch["id"], joined_ids(batch["words"], encode, known)):
+                ids = ids.tobytes() + end
                 held.append((key, ids, 0, len(ids) // 4))
                 tokens += len(ids) // 4
                 if tokens >= group_tokens:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bpe import bpe_decoded, bpe_encoded, digest_of_ids
 from .huffman import encoded, read_ids, write_ids
 from .packing import packed
 from .pii import CHECKS, as_list, count_of, personal_data
@@ -98,3 +99,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("spans").alias("n_spans"))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text encoded and decoded again, with digests of the ids and of the decoded text."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    coded = bpe_encoded(_table(spark, sf_dir, "documents"), tokenizer)
+    return coded.select(
+        F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        digest_of_ids(F.col("ids")).alias("ids_sha256"),
+        F.sha2(bpe_decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))

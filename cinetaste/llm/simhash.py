@@ -82,6 +82,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("best.id").alias("component_id"), (F.col("key") == F.col("best")).alias("first"))
 
 
+def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` marks as first, one per group, with all columns."""
+    found = near_duplicates(docs, id_col, text_col, **options).where("first")
+    # Two hashes that are never null find the row again, and a repeat of it shares both.
+    first = found.select(F.xxhash64("id", "text_hash").alias("a"), F.col("text_hash").alias("b"))
+    b = F.xxhash64(F.coalesce(text_col, F.lit("")))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(id_col), b).alias("a"), b.alias("b"))
+    return rows.join(first, ["a", "b"], "left_semi").dropDuplicates(["a", "b"]).select("row.*")
+
+
 def close_pairs(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
     """Links ``u, v`` that connect all distinct fingerprints ``fp`` within ``max_distance`` bits."""
     balls = F.array(*[F.lit(_signed(m)).cast("long") for m in _flips(max_distance // 2, segments)])

@@ -1,69 +1,73 @@
-"""Token ids of whole texts with a public tokenizer file, encoded once per distinct word and task."""
+"""Token ids of whole texts with a public tokenizer file, each distinct word encoded once.
+
+Spark splits texts into words; tasks look each word's ids up and put them together by position.
+"""
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-#: Ids inside a task: little-endian unsigned 32-bit numbers, joined as bytes.
+#: Ids inside a task: little-endian unsigned 32-bit numbers.
 IDS = np.dtype("<u4")
-TWO_BLANKS = re.compile(r"\s\s")
-SPACE = re.compile(r"(?= )")
+#: A word begins at a space before a visible character. BPE never merges across that place, so
+#: words can be encoded alone. Special tokens open with "<", and blanks before them stay with them.
+WORD_START = r"(?U)(?= [^\s<])"
 
 
-class WordEncoder:
-    """Encodes texts word by word, with the same ids as encoding them whole.
+def words(text: Column) -> Column:
+    """The words of a text with the space before each; joined, they are the text. Null counts as empty."""
+    return F.split(F.coalesce(text.cast("string"), F.lit("")), WORD_START)
 
-    Two kinds of BPE files are supported: those that drop blanks, where any space separates
-    words, and byte-level ones, where a word owns the one space before it. For the latter a text
-    with two blanks in a row is encoded whole, as runs of blanks are merged there.
 
-    The first ``limit`` words met are remembered, which bounds a worker's memory; later ones are
-    encoded once per slice of texts.
-    """
+def load(path: str):
+    """A tokenizer without truncation and padding."""
+    # Spark runs one task per core; threads inside a task would only compete.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    def __init__(self, path: str, limit: int = 300_000, slice_chars: int = 4_000_000):
-        # Spark runs one task per core; threads inside a task would only compete.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.keeps_blanks = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        self.limit, self.slice_chars = limit, slice_chars
-        self.words: dict[str, bytes] = {}
 
-    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text as bytes; none for a null text."""
-        part, size = [], 0
-        for text in texts:
-            part.append(text or "")
-            size += len(part[-1])
-            if size >= self.slice_chars:
-                yield from self._slice(part)
-                part, size = [], 0
-        yield from self._slice(part)
+def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from words to their ids as bytes."""
+    tokenizer = load(path)
+    return lambda new: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
 
-    def _slice(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(x) for x in texts]
-        known = self.words
-        new = list(set(chain.from_iterable(split)).difference(known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
-        for word in new[:max(0, len(known) - self.limit)]:
-            del known[word]
-        return out
 
-    def _split(self, text: str) -> list[str]:
-        if not self.keeps_blanks:
-            return text.split(" ")
-        if TWO_BLANKS.search(text):
-            return [text]
-        return SPACE.split(text)
+def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: dict[str, bytes],
+               limit: int = 300_000, slice_words: int = 1_000_000) -> Iterator[np.ndarray]:
+    """The ids of every row of ``column``, a list of words per row.
+
+    ``ids_of`` is asked once for each word of a slice that ``known`` lacks. ``known`` keeps the
+    first ``limit`` words met, which bounds a worker's memory.
+    """
+    ends = column.offsets.to_numpy()
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_words, "right")) - 1)
+        coded = column.values.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        new = [w for w in names if w not in known]
+        known.update(zip(new, ids_of(new)))
+        parts = [known[w] for w in names]
+        for word in new[:max(0, len(known) - limit)]:
+            del known[word]
+        size = np.fromiter(map(len, parts), np.int64, len(parts)) // IDS.itemsize
+        pool, start = np.frombuffer(b"".join(parts), IDS), np.cumsum(size) - size
+        order = coded.indices.to_numpy()
+        each = size[order]
+        after = np.concatenate([[0], np.cumsum(each)])
+        ids = pool[np.repeat(start[order] - after[:-1], each) + np.arange(after[-1])]
+        cut = after[ends[first:last + 1] - ends[first]]
+        yield from (ids[a:b] for a, b in zip(cut, cut[1:]))
+        first = last
