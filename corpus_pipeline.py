@@ -27,7 +27,9 @@ def _with_text(found: DataFrame, text: Column) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    return _with_text(quality_rules(docs).where("kept"), F.col("clean_text"))
+    # A filter would be pushed below the rules and evaluate them again; unpacking a list is not.
+    found = quality_rules(docs).select(F.explode(F.when(F.col("kept"), F.array(F.struct("row", "clean_text")))).alias("kept"))
+    return _with_text(found.select("kept.*"), F.col("clean_text"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
