@@ -2,8 +2,9 @@
 
 Spark splits all texts into words and encodes each distinct word once, into a table on shared
 storage. The ids come back to the texts by position. As long as the table is small enough for a
-worker's memory, tasks look words up in it and no text is shuffled; beyond that size the word
-occurrences are joined with it.
+worker's memory, tasks look words up in it and no text is shuffled; a word that occurs only once
+in all texts is then left out of the table and encoded where it stands. Beyond that size the
+occurrences of words are joined with the table.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import folder
-from .tables import shared_folder
+from .tables import shared_folder, written
 from .tokens import IDS, encoder, joined_ids, load, words
 
 
@@ -37,24 +39,24 @@ def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
     table = shared_folder(spark, "words")
-    _word_table(rows, tokenizer).write.option("compression", "zstd").parquet(table)
-    known = spark.read.parquet(table)
-    size = known.agg(F.count("*").alias("n"), F.count_distinct("hash").alias("hashes")).first()
+    _word_table(rows, tokenizer, 2).write.option("compression", "zstd").parquet(table)
+    size = spark.read.parquet(table).agg(F.count("*").alias("n"), F.count_distinct("hash").alias("hashes")).first()
     if size["n"] > max_lookup_words or size["n"] > size["hashes"]:
-        return _joined(rows, known)
+        return _joined(rows, written(_word_table(rows, tokenizer, 1), "words"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, recent = _lookup(table), {}
+        ids_of, recent = _lookup(table, tokenizer), {}
         for batch in batches:
-            ids = pa.array([x.tobytes() for x in joined_ids(batch["words"], ids_of, recent)], pa.binary())
+            ids = pa.array([x.tobytes() for x in joined_ids(batch["words"], ids_of, recent, 100_000, 500_000)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], ids], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")
 
 
-def _word_table(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """``word, hash, ids`` of every distinct word."""
-    distinct = rows.select(F.explode("words").alias("word")).distinct().select("word", F.xxhash64("word").alias("hash"))
+def _word_table(rows: DataFrame, tokenizer: str, least: int) -> DataFrame:
+    """``word, hash, ids`` of every distinct word that occurs ``least`` times or more."""
+    distinct = rows.select(F.explode("words").alias("word")).groupBy("word").count().where(
+        F.col("count") >= least).select("word", F.xxhash64("word").alias("hash"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(tokenizer)
@@ -66,20 +68,33 @@ def _word_table(rows: DataFrame, tokenizer: str) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _lookup(table: str) -> Callable[[list[str]], list[bytes]]:
-    """Looks words up in the table, read once per worker: hashes in order, and ids end to end."""
+def _lookup(table: str, tokenizer: str) -> Callable[[list[str]], list[bytes]]:
+    """Looks words up in the table, read once per worker, and encodes those that it lacks."""
     fs, path = folder(table)
-    found = pq.read_table(path, columns=["hash", "ids"], filesystem=fs).combine_chunks().sort_by("hash")
+    found = pq.read_table(path, columns=["hash", "ids"], filesystem=fs)
     hashes = found["hash"].to_numpy()
-    ids = found["ids"].combine_chunks()
-    ids = ids if isinstance(ids, pa.Array) else ids.chunk(0)
-    ends, data = np.frombuffer(ids.buffers()[1], np.int32)[:len(ids) + 1], memoryview(ids.buffers()[2] or b"")
+    order = np.argsort(hashes).astype(np.int32)
+    hashes = hashes[order]
+    size = pc.binary_length(found["ids"]).to_numpy()
+    ends = np.cumsum(size)
+    data = b"".join(bytes(memoryview(c.buffers()[2] or b"")[o[0]:o[-1]]) for c in found["ids"].chunks
+                    if len(o := np.frombuffer(c.buffers()[1], np.int32)[c.offset:c.offset + len(c) + 1]))
+    starts = (ends - size)[order]
+    ends = ends[order]
+    del found, order, size
+    pa.default_memory_pool().release_unused()
+    encode = encoder(tokenizer)
 
     def of(new: list[str]) -> list[bytes]:
         digest = xxhash.xxh64_intdigest
         own = np.fromiter((digest(w.encode(), 42) for w in new), np.uint64, len(new)).view(np.int64)
-        at = np.searchsorted(hashes, own)
-        return [bytes(data[a:b]) for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]
+        at = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
+        there = hashes[at] == own if len(hashes) else np.zeros(len(new), bool)
+        ids = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())] if len(hashes) else [b""] * len(new)
+        lacking = np.flatnonzero(~there).tolist()
+        for i, found_ids in zip(lacking, encode([new[i] for i in lacking])):
+            ids[i] = found_ids
+        return ids
 
     return of
 
@@ -114,8 +129,8 @@ def bpe_decoded(ids: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         piece = pieces(tokenizer).__getitem__
-        return pa.array([None if x is None else b"".join(map(piece, np.frombuffer(x, IDS).tolist())).decode(errors="replace")
-                         for x in column.to_pylist()], pa.string())
+        return pa.array([b"".join(map(piece, np.frombuffer(x.as_buffer(), IDS).tolist())).decode(errors="replace")
+                         if x.is_valid else None for x in column], pa.string())
 
     return decode(ids)
 
@@ -125,7 +140,7 @@ def digest_of_ids(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else hashlib.sha256(",".join(map(str, np.frombuffer(x, IDS).tolist())).encode())
-                         .hexdigest() for x in column.to_pylist()], pa.string())
+        return pa.array([hashlib.sha256(",".join(map(str, np.frombuffer(x.as_buffer(), IDS).tolist())).encode()).hexdigest()
+                         if x.is_valid else None for x in column], pa.string())
 
     return digest(ids)
