@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -105,24 +106,32 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(bits.value, np.uint8)
-        mask = np.uint64(8 * len(table) - 1)
         for batch in batches:
             for key, own, text in zip(batch["key"], batch["id"], batch["text"]):
                 h = word_hashes(text.as_py() or b"")
-                least = representatives(h, window, run) & mask
-                at = np.flatnonzero(table[least >> np.uint64(3)] >> (least & np.uint64(7)).astype(np.uint8) & 1)
+                at = np.flatnonzero(_is_set(table, representatives(h, window, run)))
                 if len(at):
                     yield pa.RecordBatch.from_arrays([
                         pa.array(run_hashes(h, window)[at].view(np.int64)), pa.array(np.full(len(at), own.as_py())),
                         pa.array(np.full(len(at), key.as_py())), pa.array(at.astype(np.int32))], ["hash", "id", "key", "at"])
 
     found = texts.mapInArrow(blocks, "hash long, id long, key long, at int")
-    index = found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
-        "first < last").select("hash", "first")
-    marks = found.join(index, "hash").where("id > first").groupBy("key").agg(F.collect_set("at").alias("starts"))
-
+    # A table of its own, so that a passage found in very many documents can be split in the join.
+    index = written(found.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where(
+        "first < last").select("hash", "first"), "shared-blocks")
+    marks = written(found.join(index, "hash").where("id > first").groupBy("key").agg(
+        F.collect_set("at").alias("starts")), "copied-blocks")
+    touched = docs.sparkSession.sparkContext.broadcast(_bit_table(marks.select(F.col("key").alias("hash")), max_bits))
+
+    @F.pandas_udf("boolean")
+    def may_change(keys: pd.Series) -> pd.Series:
+        return pd.Series(_is_set(np.frombuffer(touched.value, np.uint8), keys.to_numpy().view(np.uint64)))
+
+    # Only texts that lose something are shuffled to meet their marks.
     kind = docs.schema.simpleString()
-    joined = rows.select("row", "text", "key").join(marks, "key", "left").select("row", "text", "starts")
+    changed = rows.where(may_change("key")).join(marks, "key", "left").select("row", "text", "starts")
+    same = rows.where(~may_change("key")).select("row", "text", F.lit(None).cast("array<int>").alias("starts"))
+    joined = changed.unionByName(same)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,6 +163,11 @@ def _without(text: str, gone: list[tuple[int, int]]) -> tuple[str, int]:
     return "".join(kept), removed
 
 
+def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes & np.uint64(8 * len(table) - 1)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _bit_table(hashes: DataFrame, max_bits: int) -> bytes:
     """Sets the bit that each hash names; 16 bits a hash, a power of two, ``max_bits`` at most."""
     size = min(max_bits, max(1 << 12, 1 << (16 * hashes.count()).bit_length()))
