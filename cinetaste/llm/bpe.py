@@ -140,7 +140,16 @@ def digest_of_ids(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(",".join(map(str, np.frombuffer(x.as_buffer(), IDS).tolist())).encode()).hexdigest()
-                         if x.is_valid else None for x in column], pa.string())
+        out = []
+        for x in column:
+            ids = np.frombuffer(x.as_buffer() or b"", IDS)
+            name = decimals(1 << int(ids.max(initial=0)).bit_length()).__getitem__
+            out.append(hashlib.sha256(",".join(map(name, ids.tolist())).encode()).hexdigest())
+        return pa.array(out, pa.string())
+
+    return F.when(ids.isNotNull(), digest(F.coalesce(ids, F.lit(b""))))
+
 
-    return digest(ids)
+@lru_cache(maxsize=20)
+def decimals(size: int) -> list[str]:
+    return list(map(str, range(size)))
