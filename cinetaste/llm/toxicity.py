@@ -115,16 +115,20 @@ def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 6
     them, have it, ``min_ratio`` times as often as clean ones. Copies of a document count once
     there, or else any of its words would look telling.
     """
-    split = [x.split() for x in texts]
-    names, words = np.unique(np.array([w for x in split for w in x] or [""], object).astype(str), return_inverse=True)
-    words = words[:sum(map(len, split))]
-    sizes = np.array([len(x) for x in split], int)
-    owner = np.repeat(np.arange(len(split)), sizes)
-    table = np.array([slots(str(w)) for w in names])
+    index: dict[str, int] = {}
+    copies, parts = [], []
+    for text in texts:
+        own = text.split()
+        copies.append(_copy_key(own))
+        parts.append(np.fromiter((index.setdefault(w, len(index)) for w in own), np.int32, len(own)))
+    words = np.concatenate([np.zeros(0, np.int32), *parts])
+    sizes = np.array([len(x) for x in parts], int)
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    table = np.array([slots(w) for w in index], int).reshape(-1, 4)
     # Documents of each class that have a feature.
     seen = np.unique(np.concatenate([owner * SLOTS + table[words, k] for k in range(4)])) if len(words) else np.zeros(0, int)
-    single = np.zeros(len(split), bool)
-    single[np.unique([_copy_key(x) for x in split], return_index=True)[1]] = True
+    single = np.zeros(len(parts), bool)
+    single[np.unique(np.array(copies, int), return_index=True)[1]] = True
     n_bad, n_good = (single & (toxic == 1)).sum(), (single & (toxic == 0)).sum()
     seen = seen[single[seen // SLOTS]]
     bad = np.bincount(seen[toxic[seen // SLOTS] == 1] % SLOTS, minlength=SLOTS)
@@ -144,14 +148,14 @@ def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 6
         emission = tagger.weights[table].sum(axis=1) + tagger.bias
         marginals, pairs = chain_marginals(emission[words], sizes, tagger.moves)
         error = labels - marginals
-        by_word = np.bincount(words, error, len(names))
+        by_word = np.bincount(words, error, len(index))
         slope = np.bincount(table.ravel(), np.repeat(by_word, 4), SLOTS) - 0.1 * tagger.weights
         for k, (name, g) in enumerate((("weights", slope), ("bias", error.sum()), ("moves", true_pairs - pairs))):
             steps[k] = steps[k] + g * g
             setattr(tagger, name, getattr(tagger, name) + 0.5 * g / np.sqrt(steps[k]))
     tagger.known.clear()
 
-    x = np.array([summary(m) for m in tagger.tag(texts)] or np.zeros((0, 3)))
+    x = np.array([summary(m) for i in range(0, len(texts), 200) for m in tagger.tag(texts[i:i + 200])]).reshape(-1, 3)
     for _ in range(25):  # Newton steps, held back by a small penalty
         p = _logistic(x @ tagger.curve)
         slope = x.T @ (shares * (toxic - p)) - 0.05 * tagger.curve
@@ -172,7 +176,7 @@ def held_out(key: Column) -> Column:
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             label_col: str = "toxic", max_per_class: int = 1500) -> DataFrame:
+             label_col: str = "toxic", max_per_class: int = 1000) -> DataFrame:
     """Score every row of ``docs``; ``labels`` holds 0 or 1 under ``label_col`` for some ids.
 
     Returns ``id, score, spans``: the probability that the document is toxic, and the offending
