@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .storage import folder, new_file
 from .tables import written
-from .tokens import IDS, encoder, joined_ids, load, words
+from .tokens import IDS, joined_ids, load, remembered, words
 
 MAGIC = b"IDHUF1\0\0"
 SHORT = np.dtype("<u2")
@@ -39,7 +39,7 @@ def encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
         raise ValueError("ids of this tokenizer need more than 16 bits")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, known, end = encoder(tokenizer), {}, np.array([end_id], SHORT).tobytes()
+        (ids_of, known), end = remembered(tokenizer), np.array([end_id], SHORT).tobytes()
         for batch in batches:
             ids = [x.astype(SHORT).tobytes() + end for x in joined_ids(batch["words"], ids_of, known)]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(ids, pa.binary())], ["id", "ids"])

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tokens import IDS, encoder, joined_ids, words
+from .tokens import IDS, joined_ids, remembered, words
 
 #: A piece: length, index of its document in the group, first token.
 Piece = tuple[int, int, int]
@@ -43,7 +43,7 @@ def packed(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, known, end = encoder(tokenizer), {}, np.array([end_id], IDS).tobytes()
+        (encode, known), end = remembered(tokenizer), np.array([end_id], IDS).tobytes()
         number = TaskContext.get().partitionId() << 32
         step = number
         held: list = []  # (id, ids, first token, tokens of the document)

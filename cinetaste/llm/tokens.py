@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +45,18 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     return lambda new: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def remembered(path: str) -> tuple[Callable[[list[str]], list[bytes]], dict[str, bytes]]:
+    """The encoder and the words met so far, kept for all tasks that a worker runs."""
+    return encoder(path), {}
+
+
 def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: dict[str, bytes],
-               limit: int = 300_000, slice_words: int = 1_000_000) -> Iterator[np.ndarray]:
+               limit: int = 1_200_000, slice_words: int = 1_000_000) -> Iterator[np.ndarray]:
     """The ids of every row of ``column``, a list of words per row.
 
     ``ids_of`` is asked once for each word of a slice that ``known`` lacks. ``known`` keeps the
-    first ``limit`` words met, which bounds a worker's memory.
+    first ``limit`` words met, which bounds a worker's memory (about 250 bytes a word).
     """
     ends = column.offsets.to_numpy()
     first = 0
