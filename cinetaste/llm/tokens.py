@@ -52,7 +52,7 @@ def remembered(path: str) -> tuple[Callable[[list[str]], list[bytes]], dict[str,
 
 
 def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: dict[str, bytes],
-               limit: int = 1_200_000, slice_words: int = 1_000_000) -> Iterator[np.ndarray]:
+               limit: int = 600_000, slice_words: int = 500_000) -> Iterator[np.ndarray]:
     """The ids of every row of ``column``, a list of words per row.
 
     ``ids_of`` is asked once for each word of a slice that ``known`` lacks. ``known`` keeps the
