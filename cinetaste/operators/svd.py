@@ -107,8 +107,8 @@ def _apply(t: DataFrame, key: str, mat: np.ndarray) -> DataFrame:
     return t.select(key, "vec").mapInPandas(mul, schema)
 
 
-def _orthonormalize(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]:
-    """An orthonormal basis of the span of ``t``'s columns (rank-revealing).
+def _orthonormalize(t: DataFrame, key: str, width: int) -> tuple[DataFrame, np.ndarray]:
+    """An orthonormal basis of the span of ``t``'s columns, and their singular values.
 
     ``t`` is read twice (its Gram matrix, then the basis), so it is persisted in
     between; the basis itself is written to the checkpoint folder.
@@ -120,7 +120,7 @@ def _orthonormalize(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]
         t.unpersist()
 
 
-def _orthonormal_basis(t: DataFrame, key: str, width: int) -> tuple[DataFrame, int]:
+def _orthonormal_basis(t: DataFrame, key: str, width: int) -> tuple[DataFrame, np.ndarray]:
     g = _gram(t, width)
     lam, w = np.linalg.eigh(g)
     order = np.argsort(lam)[::-1]
@@ -128,22 +128,23 @@ def _orthonormal_basis(t: DataFrame, key: str, width: int) -> tuple[DataFrame, i
     top = lam[0] if len(lam) else 0.0
     keep = lam > max(top, 0.0) * _EIG_FLOOR if top > 0 else np.zeros_like(lam, dtype=bool)
     r = w[:, keep] / np.sqrt(lam[keep])
-    return durable(_apply(t, key, r)), int(keep.sum())
+    return durable(_apply(t, key, r)), np.sqrt(lam[keep])
 
 
 def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
-                  power_iters: int = 5, seed: int = 42) -> SvdFit:
+                  tolerance: float = 1e-4, max_rounds: int = 40, seed: int = 42) -> SvdFit:
     """Top-``k`` uncentered SVD of the sparse matrix ``x`` (``k`` capped at its rank).
 
-    The sketch has ``k + 10`` columns and five power iterations, the usual
-    randomized-SVD defaults, unless it already spans the whole matrix.
+    Subspace iteration on a random sketch of ``2 k + 10`` columns, until no wanted singular
+    value moves by more than ``tolerance`` times the largest. The values come with each
+    round's orthonormal basis, so the test costs no extra pass.
     """
     x = durable(x.select(F.col(row).alias("r"), F.col(col).alias("c"),
                          F.col(value).cast("double").alias("v"))
                 .where(F.col("v") != 0))
     dims = x.agg(F.countDistinct("r").alias("nr"), F.countDistinct("c").alias("nc")).first()
     n_rows, n_cols = int(dims["nr"]), int(dims["nc"])
-    width = min(n_rows, n_cols, k + 10)
+    width = min(n_rows, n_cols, 2 * k + 10)
     empty_basis = x.select("c").distinct().select(
         "c", F.array().cast("array<double>").alias("loadings"))
     if width == 0:
@@ -152,11 +153,17 @@ def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
 
     omega = x.select("c").distinct().select("c", _gaussian_block(F.col("c"), width, seed).alias("vec"))
     y = _product(x, omega, "c", "r")
-    exact = width >= min(n_rows, n_cols)
-    q, w = _orthonormalize(y, "r", width)
-    for _ in range(0 if exact else power_iters):
-        z, wz = _orthonormalize(_product(x, q, "r", "c"), "c", w)
-        q, w = _orthonormalize(_product(x, z, "c", "r"), "r", wz)
+    q, spread = _orthonormalize(y, "r", width)
+    before = np.full(k, np.inf)
+    for _ in range(max_rounds):
+        z, spread = _orthonormalize(_product(x, q, "r", "c"), "c", len(spread))
+        now = np.zeros(k)
+        now[:len(spread)] = spread[:k]
+        if not len(spread) or np.abs(now - before).max() <= tolerance * now[0]:
+            break
+        before = now
+        q, spread = _orthonormalize(_product(x, z, "c", "r"), "r", len(spread))
+    w = len(spread)
     if w == 0:
         return SvdFit(empty_basis, [], x.select("r").distinct().select(
             "r", F.array().cast("array<double>").alias("vec")), 0)

@@ -8,7 +8,7 @@ import pytest
 from cinetaste.operators import features as FE
 from cinetaste.operators.svd import truncated_svd
 from cinetaste.plans.common import catalog
-from conftest import data_dir
+from compare import data_dir
 
 
 def _dense(df, row, col, value):
@@ -46,12 +46,23 @@ def test_keyword_tfidf_svd_matches_numpy(spark, folder, k):
     if k >= min(m.shape):
         _check(fit, m, r_ids, k)
     else:
-        s = np.linalg.svd(m, compute_uv=False)
-        # Truncated sketch: the leading values are close, never above the exact ones.
-        got = sorted(fit.singular_values, reverse=True)
-        assert len(got) == k
-        assert np.all(np.array(got) <= s[:k] * (1 + 1e-9))
-        assert got[0] == pytest.approx(s[0], rel=1e-3)
+        _close(fit, m, k)
+
+
+def _close(fit, m, k):
+    """Every singular value within a thousandth of the largest, and none above the exact one."""
+    s = np.sqrt(np.clip(np.linalg.eigvalsh(m.T @ m)[::-1], 0, None))[:k]
+    got = np.array(fit.singular_values)
+    assert len(got) == k and (np.diff(got) <= 1e-9).all()
+    assert np.abs(got - s).max() <= 1e-3 * s[0] and (got <= s * (1 + 1e-9)).all()
+
+
+def test_two_hundred_values_of_a_matrix_of_high_rank(spark):
+    c = catalog(spark, data_dir("sf0.1"))
+    tfidf = FE.keyword_tfidf(c.films, c.film_keywords)
+    m, _ = _dense(tfidf, "film_id", "keyword_id", "weight")[:2]
+    assert min(m.shape) > 1000
+    _close(truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=200), m, 200)
 
 
 def test_director_incidence_svd_matches_numpy_with_repeated_credits(spark):
