@@ -240,6 +240,22 @@ def reference_rows(train: DataFrame) -> list:
     return train.select("embedding", "label").collect()
 
 
+def nearest(queries: np.ndarray, x: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
+    """Rows of ``x`` nearest to each query, equal distances in row order.
+
+    Distances come from a matrix product over ``block`` queries at a time, which bounds the
+    memory to that many rows of distances.
+    """
+    norms = (x ** 2).sum(axis=1)
+    found = []
+    for at in range(0, len(queries), block):
+        q = queries[at:at + block]
+        d = (q ** 2).sum(axis=1)[:, None] + norms - 2 * q @ x.T
+        # Rounding hides the noise of the product, so that equal distances stay equal.
+        found.append(np.argsort(d.round(9), axis=1, kind="stable")[:, :k])
+    return np.concatenate(found)
+
+
 def fit_knn(train: DataFrame, names: list[str], k: int = 5) -> Fitted:
     """Exact k nearest neighbours against the (bounded) training matrix, equal votes."""
     rows = reference_rows(train)
@@ -256,8 +272,7 @@ def fit_knn(train: DataFrame, names: list[str], k: int = 5) -> Fitted:
                 if len(pdf) == 0:
                     continue
                 q = np.stack(pdf["embedding"].to_numpy())
-                d = ((q[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
-                nn = np.argsort(d, axis=1, kind="stable")[:, :k]
+                nn = nearest(q, x, k)
                 votes = np.zeros((len(q), n_cls))
                 for j in range(nn.shape[1]):
                     np.add.at(votes, (np.arange(len(q)), y[nn[:, j]]), 1.0)
@@ -557,8 +572,7 @@ def knn_k_sweep(splits: DataFrame, names: list[str], k_max: int = 20) -> DataFra
             if len(pdf) == 0:
                 continue
             q = np.stack(pdf["embedding"].to_numpy())
-            d = ((q[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
-            nn = np.argsort(d, axis=1, kind="stable")[:, :k_max]
+            nn = nearest(q, x, k_max)
             truth = pdf["label"].to_numpy().astype(int)
             recs = []
             for k in range(1, min(k_max, nn.shape[1]) + 1):

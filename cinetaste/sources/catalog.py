@@ -94,8 +94,17 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one catalog table from ``{base_dir}/{name}.{fmt}`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(f"{base_dir.rstrip('/')}/{name}.{fmt}")
+    """Read one catalog table from ``{base_dir}/{name}.{fmt}`` with its declared schema.
+
+    Parquet files name their own columns; one that lacks a declared column raises an error
+    instead of filling it with nulls.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.{fmt}"
+    if fmt == "parquet":
+        missing = set(SCHEMAS[name].fieldNames()) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(SCHEMAS[name]).format(fmt).load(path)
 
 
 class Catalog:

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from cinetaste.sources.catalog import read_table
 from cinetaste.sources.files import read_labeled_keywords, read_mood_map
 
 
@@ -39,3 +40,9 @@ def test_mood_map_keeps_empty_rules(spark):
         json.dump({"Comedy": {"happy": 0.8, "surprised": 0.2}, "Documentary": {}}, f, indent=2)
     rows = {r.name: r.moods for r in read_mood_map(spark, path).collect()}
     assert rows == {"Comedy": {"happy": 0.8, "surprised": 0.2}, "Documentary": {}}
+
+
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.createDataFrame([("FR",)], "code string").write.parquet(str(tmp_path / "locales.parquet"))
+    with pytest.raises(ValueError, match="english_name, kind"):
+        read_table(spark, str(tmp_path), "locales")
