@@ -76,3 +76,8 @@ def _close(x, y, places) -> bool:
     if isinstance(x, tuple) and isinstance(y, tuple):
         return len(x) == len(y) and all(_close(p, q, places) for p, q in zip(x, y))
     return x == y
+
+
+def data_dir(name: str) -> str:
+    """A folder of test tables, such as ``sf0.01``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -6,7 +6,6 @@ and ``odd`` (a small copy with nulls, repeated rows and repeated keys).
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -14,11 +13,6 @@ import pytest
 from cinetaste.session import build_session
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", app_name="cinetaste-tests", shuffle_partitions=8)
