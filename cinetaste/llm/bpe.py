@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .storage import folder
 from .tables import shared_folder, written
-from .tokens import IDS, encoder, joined_ids, load, words
+from .tokens import IDS, Known, encoder, joined_ids, load, words
 
 
 def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -45,9 +45,9 @@ def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
         return _joined(rows, written(_word_table(rows, tokenizer, 1), "words"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, recent = _lookup(table, tokenizer), {}
+        ids_of, recent = _lookup(table, tokenizer), Known(300_000)
         for batch in batches:
-            ids = pa.array([x.tobytes() for x in joined_ids(batch["words"], ids_of, recent, 100_000, 500_000)], pa.binary())
+            ids = pa.array([x.tobytes() for x in joined_ids(batch["words"], ids_of, recent)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], ids], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")

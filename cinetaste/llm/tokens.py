@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,32 +46,48 @@ def encoder(path: str) -> Callable[[list[str]], list[bytes]]:
     return lambda new: [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False)]
 
 
+class Known:
+    """Words met so far with their ids, in Arrow arrays: about 40 bytes a word, ``limit`` words at most."""
+
+    def __init__(self, limit: int = 1_500_000):
+        self.limit = limit
+        self.words = pa.array([], pa.string())
+        self.size, self.pool = np.zeros(0, np.int32), np.zeros(0, IDS)
+        self.start = np.zeros(0, np.int64)
+
+    def look_up(self, words: pa.StringArray, ids_of: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, ...]:
+        """Start and number of each word's ids in a pool, and the pool. ``ids_of`` gives those of new words."""
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        parts = ids_of(new.to_pylist())
+        fresh = np.fromiter(map(len, parts), np.int32, len(parts)) // IDS.itemsize
+        size, pool = np.concatenate([self.size, fresh]), np.concatenate([self.pool, np.frombuffer(b"".join(parts), IDS)])
+        start = np.concatenate([self.start, len(self.pool) + np.cumsum(fresh, dtype=np.int64) - fresh])
+        place = at.fill_null(-1).to_numpy()
+        place = np.where(place < 0, len(self.words) + np.cumsum(place < 0) - 1, place)
+        if len(self.words) + len(new) <= self.limit:
+            self.words, self.size, self.start, self.pool = pa.concat_arrays([self.words, new]), size, start, pool
+        return start[place], size[place], pool
+
+
 @lru_cache(maxsize=1)
-def remembered(path: str) -> tuple[Callable[[list[str]], list[bytes]], dict[str, bytes]]:
+def remembered(path: str) -> tuple[Callable[[list[str]], list[bytes]], Known]:
     """The encoder and the words met so far, kept for all tasks that a worker runs."""
-    return encoder(path), {}
+    return encoder(path), Known()
 
 
-def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: dict[str, bytes],
-               limit: int = 600_000, slice_words: int = 500_000) -> Iterator[np.ndarray]:
+def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: Known,
+               slice_words: int = 700_000) -> Iterator[np.ndarray]:
     """The ids of every row of ``column``, a list of words per row.
 
-    ``ids_of`` is asked once for each word of a slice that ``known`` lacks. ``known`` keeps the
-    first ``limit`` words met, which bounds a worker's memory (about 250 bytes a word).
+    ``ids_of`` is asked once for each word of a slice that ``known`` lacks.
     """
     ends = column.offsets.to_numpy()
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + slice_words, "right")) - 1)
         coded = column.values.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        new = [w for w in names if w not in known]
-        known.update(zip(new, ids_of(new)))
-        parts = [known[w] for w in names]
-        for word in new[:max(0, len(known) - limit)]:
-            del known[word]
-        size = np.fromiter(map(len, parts), np.int64, len(parts)) // IDS.itemsize
-        pool, start = np.frombuffer(b"".join(parts), IDS), np.cumsum(size) - size
+        start, size, pool = known.look_up(coded.dictionary, ids_of)
         order = coded.indices.to_numpy()
         each = size[order]
         after = np.concatenate([[0], np.cumsum(each)])

@@ -118,7 +118,7 @@ def test_words_encode_like_whole_texts(spark):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         whole, encode = tokens.load(tokenizer(name)), tokens.encoder(tokenizer(name))
         found = df.select("doc_id", tokens.words(F.col("text")).alias("words")).toArrow().combine_chunks()
-        ids = tokens.joined_ids(found["words"].chunk(0), encode, {}, limit=50, slice_words=70)
+        ids = tokens.joined_ids(found["words"].chunk(0), encode, tokens.Known(200), slice_words=70)
         for i, own in zip(found["doc_id"].to_pylist(), ids):
             assert own.tolist() == whole.encode(texts[i], add_special_tokens=False).ids
 
