@@ -15,12 +15,12 @@ def latest_documents(details: DataFrame) -> DataFrame:
     """The document with the latest ``fetched_at`` per film; ties to the larger ``fetch_id``.
 
     ``max_by`` keeps one document per film in each task's partial aggregate, so a
-    film fetched many times is reduced before the shuffle.
+    film fetched many times is reduced before the shuffle.  Each column has its own
+    aggregate: columns that a caller does not use are never read.
     """
-    cols = [c for c in details.columns if c != "film_id"]
-    best = details.groupBy("film_id").agg(
-        F.max_by(F.struct(*cols), F.struct("fetched_at", "fetch_id")).alias("_d"))
-    return best.select("film_id", *[F.col(f"_d.{c}").alias(c) for c in cols])
+    latest = F.struct("fetched_at", "fetch_id")
+    return details.groupBy("film_id").agg(
+        *[F.max_by(c, latest).alias(c) for c in details.columns if c != "film_id"])
 
 
 def _crew(doc_crew: Column) -> Column:

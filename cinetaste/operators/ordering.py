@@ -72,36 +72,37 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
                       probs: dict[str, float]) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group.
 
-    Sort-based: rows are numbered within their group by the skew-safe ordering
-    above, and only the two order statistics around each requested rank are
-    kept, so no task ever holds a whole group.  Returns ``group``, ``n`` and one
-    column per entry of ``probs``.
+    Rows are counted per distinct value first, so equal values never meet in one task.  The
+    distinct values are range-partitioned, and running totals of their counts tell which value
+    holds each requested rank.  Nulls are left out.  Returns ``group``, ``n`` and one column per
+    entry of ``probs``.
     """
+    keys = group or ["_g"]
     work = df.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not group:
         work = work.withColumn("_g", F.lit(0))
-    keys = group or ["_g"]
-    ranked = positions_within(work, keys, ["_v"], out="_r", start=0)
-    counts = work.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    j = ranked.join(counts, keys)
-    aggs = []
-    for name, p in probs.items():
-        h = F.lit(float(p)) * (F.col("n") - 1)
-        lo, hi = F.floor(h), F.ceil(h)
-        j = j.withColumn(f"_h_{name}", h)
-        aggs += [
-            F.max(F.when(F.col("_r") == lo, F.col("_v"))).alias(f"_lo_{name}"),
-            F.max(F.when(F.col("_r") == hi, F.col("_v"))).alias(f"_hi_{name}"),
-            F.first(f"_h_{name}").alias(f"_hh_{name}"),
-        ]
-    keep = None
-    for name in probs:
-        h = F.col(f"_h_{name}")
-        cond = (F.col("_r") == F.floor(h)) | (F.col("_r") == F.ceil(h))
-        keep = cond if keep is None else keep | cond
-    out = j.where(keep).groupBy(*keys, "n").agg(*aggs)
-    for name in probs:
-        lo, hi, h = F.col(f"_lo_{name}"), F.col(f"_hi_{name}"), F.col(f"_hh_{name}")
-        out = out.withColumn(name, lo + (h - F.floor(h)) * (hi - lo))
-    drop = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*drop)
+    order = [*keys, "_v"]
+    counted = durable(
+        work.groupBy(*order).agg(F.count(F.lit(1)).alias("_c"))
+        .repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+        .withColumn("_pid", F.spark_partition_id()))
+    # One row per partition: a tiny table, so a global window over it is cheap.
+    offsets = counted.groupBy("_pid").agg(F.sum("_c").alias("_n")).select(
+        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    spans = counted.withColumn("_end", F.sum("_c").over(Window.partitionBy("_pid").orderBy(*order))) \
+        .join(F.broadcast(offsets), "_pid") \
+        .select(*order, "_c", (F.col("_off") + F.col("_end")).alias("_end"))
+    totals = spans.groupBy(*keys).agg(F.sum("_c").alias("n"), F.min(F.col("_end") - F.col("_c")).alias("_first"))
+    ranked = spans.join(totals if group else F.broadcast(totals), keys)
+    end = F.col("_end") - F.col("_first")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col("_v")))
+
+    ranks = {name: F.lit(float(p)) * (F.col("n") - 1) for name, p in probs.items()}
+    found = ranked.groupBy(*keys, "n").agg(
+        *[value_at(F.floor(h)).alias(f"_lo_{name}") for name, h in ranks.items()],
+        *[value_at(F.ceil(h)).alias(f"_hi_{name}") for name, h in ranks.items()])
+    return found.select(*group, "n", *[
+        (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+        for name, h in ranks.items()])

@@ -17,9 +17,20 @@ from ..functions import constants as K
 
 FILM_ACTIONS = ["rate", "mark_watched", "dismiss", "watch_add", "watch_remove"]
 RATED_ACTIONS = ["rate", "mark_watched"]
-KNOWN_ACTIONS = FILM_ACTIONS + [
-    "set_subscriptions", "toggle_provider", "set_preference", "delete_preference", "reset_settings",
-]
+
+#: What an accepted event of each action changes.
+EFFECTS = {
+    "rate": ["set_rating", "set_moods"],
+    "mark_watched": ["set_rating", "set_moods", "watch_remove"],
+    "watch_add": ["watch_add"],
+    "watch_remove": ["watch_remove", "dismiss"],
+    "dismiss": ["dismiss"],
+    "set_subscriptions": ["replace_subscriptions"],
+    "toggle_provider": ["toggle_provider"],
+    "set_preference": ["set_preference"],
+    "delete_preference": ["delete_preference"],
+    "reset_settings": ["reset_settings"],
+}
 
 
 def _order_key() -> Column:
@@ -31,7 +42,7 @@ def reject_reason() -> Column:
     action = F.col("action")
     rating = F.col("rating")
     return (
-        F.when(~action.isin(KNOWN_ACTIONS) | action.isNull(), F.lit("unknown action"))
+        F.when(~action.isin(list(EFFECTS)) | action.isNull(), F.lit("unknown action"))
         .when(action.isin(RATED_ACTIONS) & rating.isNull(), F.lit("missing rating"))
         .when(action.isin(RATED_ACTIONS) & ((rating < 0) | (rating > 100)), F.lit("rating out of range"))
         .when(action.isin(FILM_ACTIONS) & F.col("film_id").isNull(), F.lit("missing film"))
@@ -44,21 +55,11 @@ def _effect_list() -> Column:
     def arr(*names):
         return F.array(*[F.lit(n) for n in names])
 
-    return (
-        F.when(reject_reason().isNotNull(), arr("reject"))
-        .when(action == "rate", arr("set_rating", "set_moods"))
-        .when(action == "mark_watched", arr("set_rating", "set_moods", "watch_remove"))
-        .when(action == "watch_add", arr("watch_add"))
-        .when(action == "watch_remove", arr("watch_remove", "dismiss"))
-        .when(action == "dismiss", arr("dismiss"))
-        .when(action == "set_subscriptions", arr("replace_subscriptions"))
-        .when(action == "toggle_provider", arr("toggle_provider"))
-        .when((action == "set_preference") & (F.col("pref_key") == "language")
-              & (F.col("pref_value") == "Any"), arr("delete_preference"))
-        .when(action == "set_preference", arr("set_preference"))
-        .when(action == "delete_preference", arr("delete_preference"))
-        .when(action == "reset_settings", arr("reset_settings"))
-    )
+    any_language = (action == "set_preference") & (F.col("pref_key") == "language") & (F.col("pref_value") == "Any")
+    found = F.when(reject_reason().isNotNull(), arr("reject")).when(any_language, arr("delete_preference"))
+    for name, changes in EFFECTS.items():
+        found = found.when(action == name, arr(*changes))
+    return found
 
 
 def deduplicate_events(actions: DataFrame) -> DataFrame:
@@ -66,14 +67,26 @@ def deduplicate_events(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates(["event_id"])
 
 
-def effects(actions: DataFrame, deduplicated: bool = False) -> DataFrame:
-    """Every (event, effect) pair with the event's payload; rejected events give ``reject``."""
-    events = actions if deduplicated else deduplicate_events(actions)
-    return events.withColumn("effect", F.explode(_effect_list()))
+def effects(actions: DataFrame) -> DataFrame:
+    """Every (event, effect) pair with the event's payload; rejected events give ``reject``.
+
+    Redelivered events stay: the folds below give the same state with and without them, so
+    the log needs no shuffle by event first.
+    """
+    return actions.withColumn("effect", F.explode(_effect_list()))
 
 
 def action_effects(actions: DataFrame) -> DataFrame:
-    return effects(actions).select("event_id", "user_id", "ts", "effect")
+    """The effects of every event, once however often it was delivered."""
+    return effects(deduplicate_events(actions)).select("event_id", "user_id", "ts", "effect")
+
+
+def with_effect(eff: DataFrame, *names: str) -> DataFrame:
+    """Rows with one of the effects; the actions behind them are a filter that reaches the scan."""
+    causes = [action for action, changes in EFFECTS.items() if set(changes) & set(names)]
+    if "delete_preference" in names and "set_preference" not in causes:
+        causes.append("set_preference")
+    return eff.where(F.col("action").isin(causes) & F.col("effect").isin(*names))
 
 
 def accepted(eff: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def active_users(eff: DataFrame) -> DataFrame:
 def current_ratings(eff: DataFrame) -> DataFrame:
     """Latest accepted rating per (user, film) by ``(ts, event_id)``."""
     last = (
-        eff.where(F.col("effect") == "set_rating")
+        with_effect(eff, "set_rating")
         .groupBy("user_id", "film_id")
         .agg(F.max_by(F.struct("rating", "ts"), _order_key()).alias("_last"))
     )
@@ -102,7 +115,7 @@ def current_ratings(eff: DataFrame) -> DataFrame:
 def current_mood_reactions(eff: DataFrame) -> DataFrame:
     """The latest mood set per (user, film), one row per distinct mood string."""
     last = (
-        eff.where(F.col("effect") == "set_moods")
+        with_effect(eff, "set_moods")
         .groupBy("user_id", "film_id")
         .agg(F.max_by(F.coalesce(F.col("moods"), F.array().cast("array<string>")),
                       _order_key()).alias("_moods"))
@@ -116,7 +129,7 @@ def current_mood_reactions(eff: DataFrame) -> DataFrame:
 def current_dismissed(eff: DataFrame) -> DataFrame:
     """Grow-only dismissal set with the first dismissal time."""
     return (
-        eff.where(F.col("effect") == "dismiss")
+        with_effect(eff, "dismiss")
         .groupBy("user_id", "film_id")
         .agg(F.min("ts").alias("dismissed_at"))
     )
@@ -125,7 +138,7 @@ def current_dismissed(eff: DataFrame) -> DataFrame:
 def watchlist_state(eff: DataFrame) -> DataFrame:
     """Films whose latest list effect is an add, with that add's time (no catalog filter)."""
     last = (
-        eff.where(F.col("effect").isin("watch_add", "watch_remove"))
+        with_effect(eff, "watch_add", "watch_remove")
         .groupBy("user_id", "film_id")
         .agg(F.max_by(F.struct("effect", "ts"), _order_key()).alias("_last"))
     )
@@ -149,11 +162,13 @@ def current_subscriptions(eff: DataFrame) -> DataFrame:
 
     Membership of one provider depends only on the last whole-set event (replace
     or reset) and on the parity of that provider's later toggles, so the fold is
-    two aggregates and a join instead of a per-user sequential replay.
+    two aggregates and a join instead of a per-user sequential replay. Toggles are the one
+    effect that a redelivered event would change, so they alone are deduplicated, and they are
+    spread by provider after the join, which lets Spark split a user with very many of them.
     """
     key = _order_key()
     snaps = (
-        eff.where(F.col("effect").isin("replace_subscriptions", "reset_settings"))
+        with_effect(eff, "replace_subscriptions", "reset_settings")
         .groupBy("user_id")
         .agg(
             F.max_by(F.struct("effect", "provider_ids", "country"), key).alias("_s"),
@@ -166,12 +181,14 @@ def current_subscriptions(eff: DataFrame) -> DataFrame:
         F.coalesce(F.col("_s.country"), F.lit(K.DEFAULT_COUNTRY_CODE)).alias("snap_country"),
     ).where(F.col("provider_id").isNotNull())
     toggles = (
-        eff.where(F.col("effect") == "toggle_provider")
+        with_effect(eff, "toggle_provider")
+        .dropDuplicates(["event_id"])
         .select("user_id", "ts", "event_id", "country",
                 F.explode(F.array_distinct("provider_ids")).alias("provider_id"))
         .where(F.col("provider_id").isNotNull())
         .join(snaps.select("user_id", "_skey"), "user_id", "left")
         .where(F.col("_skey").isNull() | (key > F.col("_skey")))
+        .repartition("user_id", "provider_id")
         .groupBy("user_id", "provider_id")
         .agg(F.count(F.lit(1)).alias("_flips"), F.max_by("country", key).alias("toggle_country"))
     )
@@ -191,7 +208,7 @@ def preference_state(eff: DataFrame) -> DataFrame:
     """Latest write per (user, key); a reset writes both keys."""
     key = _order_key()
     writes = (
-        eff.where(F.col("effect").isin("set_preference", "delete_preference", "reset_settings"))
+        with_effect(eff, "set_preference", "delete_preference", "reset_settings")
         .select(
             "user_id", "ts", "event_id",
             F.explode(

@@ -162,23 +162,24 @@ def keyword_mood_map_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return labelled.unionByName(rest)
 
 
-def keyword_mood_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One map of lower-case mood to weight per keyword name."""
-    entries = keyword_mood_map_of(spark, base_dir)
-    return entries.groupBy("keyword_name").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("mood", "weight")))).alias("moods"))
-
+def keyword_mood_map(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """One map of lower-case mood to weight per keyword name.
 
-def keyword_mood_training(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Train, select, infer and export: the mood map as JSON lines and the leaderboard as CSV."""
+    Written as JSON, one entry per line, beside the leaderboard as CSV with a header.
+    """
     root = output_dir(spark, "keyword-moods", out_root)
-    board = classifier_leaderboard(spark, base_dir)
-    board.coalesce(1).write.option("header", True).csv(f"{root}/leaderboard")
-    mood_map = keyword_mood_map(spark, base_dir)
+    classifier_leaderboard(spark, base_dir).coalesce(1).write.option("header", True).csv(f"{root}/leaderboard")
+    mood_map = keyword_mood_map_of(spark, base_dir).groupBy("keyword_name").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("mood", "weight")))).alias("moods"))
     mood_map.write.json(f"{root}/keyword_mood_map")
     return spark.read.schema(mood_map.schema).json(f"{root}/keyword_mood_map")
 
 
+def keyword_mood_training(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Train and select a model, infer moods for unlabelled keywords, and export the keyword mood map."""
+    return keyword_mood_map(spark, base_dir, out_root)
+
+
 def film_mood_build(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """All four signals (genre rules, keyword mood map, overview and review emotion), mixed and stored."""
     c = catalog(spark, base_dir)

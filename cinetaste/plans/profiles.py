@@ -29,9 +29,8 @@ class UserState:
         return ST.active_users(self.effects)
 
 
-def user_state(actions: DataFrame, deduplicated: bool = False) -> UserState:
-    """State tables from raw actions, or from their effects when ``deduplicated``."""
-    eff = actions if deduplicated else ST.effects(actions)
+def user_state(eff: DataFrame) -> UserState:
+    """State tables from the effects of actions."""
     return UserState(eff, ST.current_ratings(eff), ST.current_mood_reactions(eff),
                      ST.current_dismissed(eff), ST.watchlist_state(eff))
 
@@ -39,9 +38,8 @@ def user_state(actions: DataFrame, deduplicated: bool = False) -> UserState:
 def state_of(c: Catalog, materialize: bool = False) -> UserState:
     """The folded action log; ``materialize`` checkpoints the effects once for plans that read
     them in many branches (profiles, pools and seen films), instead of re-folding per branch."""
-    if materialize:
-        return user_state(durable(ST.effects(c.user_actions)), deduplicated=True)
-    return user_state(c.user_actions)
+    eff = ST.effects(c.user_actions)
+    return user_state(durable(eff) if materialize else eff)
 
 
 def interaction_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -128,11 +126,11 @@ def profile_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-0
     actions = c.user_actions
     # The cutoff is a UTC wall time, whatever the session's time zone.
     instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
-    before = user_state(actions.where(F.col("ts") < F.lit(instant)))
+    before = user_state(ST.effects(actions.where(F.col("ts") < F.lit(instant))))
     root = output_dir(spark, "profiles", out_root)
     stored_fp = PR.profile_fingerprint(before.ratings, before.moods, before.dismissed)
     stored = write_parquet(profiles_of(spark, base_dir, before).join(stored_fp, "user_id"), f"{root}/v0")
-    table, flags = refresh_profiles(spark, base_dir, stored, user_state(actions), force)
+    table, flags = refresh_profiles(spark, base_dir, stored, user_state(ST.effects(actions)), force)
     write_parquet(table, f"{root}/v1")
     return flags
 

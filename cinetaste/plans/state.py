@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import state as ST
-from .common import catalog
+from .common import catalog, output_dir, write_parquet
 
 
 def effects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All (event, effect) rows with payload, redelivered copies removed."""
+    """All (event, effect) rows with payload."""
     return ST.effects(catalog(spark, base_dir).user_actions)
 
 
@@ -41,8 +41,10 @@ def current_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.current_preferences(effects(spark, base_dir))
 
 
-def resolve_locales(spark: SparkSession, base_dir: str) -> DataFrame:
+def resolve_locales(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Each user's country; also writes the sorted country and language names for settings lists."""
     c = catalog(spark, base_dir)
+    write_parquet(ST.locale_names(c.locales), f"{output_dir(spark, 'settings-lists', out_root)}/locale_names")
     eff = effects(spark, base_dir)
     return ST.resolve_locales(ST.active_users(eff), ST.current_preferences(eff), c.locales)
 

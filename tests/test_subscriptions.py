@@ -37,8 +37,9 @@ def replay(events):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_subscriptions_equal_sequential_replay(spark, folder):
-    eff = ST.effects(catalog(spark, data_dir(folder)).user_actions)
-    events = eff.where(F.col("effect").isin("replace_subscriptions", "toggle_provider", "reset_settings")).select(
+    actions = catalog(spark, data_dir(folder)).user_actions
+    eff = ST.effects(actions.unionAll(actions.where("event_id % 3 = 0")))  # a third is delivered again
+    events = ST.effects(ST.deduplicate_events(actions)).where(F.col("effect").isin("replace_subscriptions", "toggle_provider", "reset_settings")).select(
         "user_id", "event_id", "ts", "effect", "provider_ids", "country").collect()
     got = sorted(tuple(r) for r in ST.current_subscriptions(eff).select("user_id", "provider_id", "country")
                  .collect())

@@ -125,7 +125,7 @@ def test_watch_remove_dismisses_and_mark_watched_does_not(spark):
     assert ratings == {(2, 7): 80}  # the out-of-range rating is rejected
     assert listed == []
     assert eff.where("effect = 'reject'").count() == 1
-    assert eff.where("event_id = 4").count() == 3  # the redelivered copy counts once
+    assert ST.action_effects(log).where("event_id = 4").count() == 3  # the redelivered copy counts once
 
 
 def test_late_event_does_not_override_newer_rating(spark):
