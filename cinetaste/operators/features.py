@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
-from ..functions.vectors import onehot, zeros
+from ..functions.vectors import onehot
 from .ordering import exact_percentiles, global_positions
 
 
@@ -207,7 +207,3 @@ def bayesian_quality(films: DataFrame) -> DataFrame:
     if lo is None or not math.isfinite(hi - lo) or hi - lo <= 0:
         return raw.select("film_id", F.lit(0.0).alias("quality"))
     return raw.select("film_id", ((F.col("raw") - F.lit(lo)) / F.lit(hi - lo)).alias("quality"))
-
-
-def zero_vector_col(width: int):
-    return zeros(width)

@@ -30,6 +30,20 @@ def output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def inputs_key(spark: SparkSession, base_dir: str, tables: list[str]) -> tuple:
+    """Names, sizes and times of the tables' files: it changes whenever one of the tables does."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(base_dir, f"{table}.parquet"))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            f = files.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return spark.sparkContext.applicationId, base_dir, *sorted(found)
+
+
 def _conf(spark: SparkSession, key: str) -> str | None:
     try:
         return spark.conf.get(key, None)

@@ -17,9 +17,12 @@ from ..functions import constants as K
 from ..functions.vectors import zeros
 from ..operators import features as FE
 from ..operators.svd import SvdFit, truncated_svd
-from .common import catalog, output_dir, write_parquet
+from .common import catalog, inputs_key, output_dir, write_parquet
 
-_BUILDS: dict[tuple[str, str], "FeatureBuild"] = {}
+_BUILDS: dict[tuple, "FeatureBuild"] = {}
+
+#: Tables that the features are made from.
+FEATURE_TABLES = ["films", "film_genres", "film_keywords", "film_crew", "film_cast", "genres"]
 
 FEATURE_COLUMNS = [
     "film_id", "row_index", "keyword_vec", "director_vec", "actor_vec", "genre_vec",
@@ -177,6 +180,7 @@ def assemble_features(films: DataFrame, film_genres: DataFrame, genres: DataFram
 
 
 def build_features(spark: SparkSession, base_dir: str, out_root: str | None = None) -> FeatureBuild:
+    key = inputs_key(spark, base_dir, FEATURE_TABLES)
     c = catalog(spark, base_dir)
     films = c.films
     # The three fits are independent chains of small jobs: submitted together, their stages
@@ -200,13 +204,13 @@ def build_features(spark: SparkSession, base_dir: str, out_root: str | None = No
                           paths["features"])
     widths = {"keyword_vec": kfit.k, "director_vec": dfit.k, "actor_vec": afit.k}
     build = FeatureBuild(feats, paths, widths)
-    _BUILDS[(spark.sparkContext.applicationId, base_dir)] = build
+    _BUILDS[key] = build
     return build
 
 
 def latest_build(spark: SparkSession, base_dir: str) -> FeatureBuild | None:
-    """The feature set this session last wrote for ``base_dir``, if any."""
-    return _BUILDS.get((spark.sparkContext.applicationId, base_dir))
+    """The feature set this session wrote for ``base_dir``, unless its tables have changed since."""
+    return _BUILDS.get(inputs_key(spark, base_dir, FEATURE_TABLES))
 
 
 def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]) -> DataFrame:
@@ -220,8 +224,8 @@ def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]
             df = spark.read.parquet(path)
             n = df.count()
             if name == "features":
-                for col in FEATURE_COLUMNS[1:]:
-                    filled = df.where(F.col(col).isNotNull()).count()
+                counts = df.agg(*[F.count(col).alias(col) for col in FEATURE_COLUMNS[1:]]).first()
+                for col, filled in counts.asDict().items():
                     rows.append((f"features.{col}", True, filled, expected, filled == expected))
                 ok = n == expected
             else:
@@ -233,17 +237,6 @@ def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]
         rows, "artifact string, exists boolean, rows bigint, expected bigint, ok boolean")
 
 
-def feature_set_exists(spark: SparkSession, paths: dict[str, str]) -> bool:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        for p in paths.values():
-            spark.read.parquet(p).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def film_feature_build(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Build, write and verify the aligned features; returns the written feature table."""
     build = build_features(spark, base_dir, out_root)
@@ -255,8 +248,8 @@ def film_feature_build(spark: SparkSession, base_dir: str, out_root: str | None
 
 
 def feature_verify(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Build the feature set, then report one status row per stored artifact."""
-    build = build_features(spark, base_dir, out_root)
+    """One status row per stored artifact; the features are built first if none fit the present tables."""
+    build = latest_build(spark, base_dir) or build_features(spark, base_dir, out_root)
     return verify_features(spark, catalog(spark, base_dir).films, build.paths)
 
 

@@ -2,19 +2,19 @@
 
 Ranking and profile jobs need every feature family, including the three SVD
 projections.  ``film_features`` builds and writes the set the first time it is
-asked for under one session and catalog folder, then serves the written copy.
+asked for under one session and catalog folder, then serves the written copy until a
+table changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import features as FE
 from ..operators import moods as MO
-from .common import Catalog, catalog, output_dir, write_parquet
+from .common import Catalog, catalog, inputs_key, output_dir, write_parquet
 
-_BUILT: dict[tuple[str, str], tuple[str, dict[str, int]]] = {}
+_BUILT: dict[tuple, tuple[str, dict[str, int]]] = {}
 
 
 def exact_features(c: Catalog) -> DataFrame:
@@ -40,10 +40,10 @@ def exact_widths(c: Catalog) -> dict[str, int]:
 
 def film_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """All ten families plus ``mood_vec`` (rules-only mood scores); with vector widths."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _BUILT:
-        from .features import build_features, latest_build
+    from .features import FEATURE_TABLES, build_features, latest_build
 
+    key = inputs_key(spark, base_dir, [*FEATURE_TABLES, "keywords", "keyword_labels"])
+    if key not in _BUILT:
         build = latest_build(spark, base_dir) or build_features(spark, base_dir)
         c = catalog(spark, base_dir)
         genre = MO.genre_mood_signal(c.films, c.film_genres, c.genres)
@@ -57,25 +57,3 @@ def film_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[s
         _BUILT[key] = (path, widths)
     path, widths = _BUILT[key]
     return spark.read.parquet(path), dict(widths)
-
-
-def film_moods(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats, _ = film_features(spark, base_dir)
-    return feats.select("film_id", "mood_vec")
-
-
-def drop_memo() -> None:
-    _BUILT.clear()
-
-
-def feature_table_exists(spark: SparkSession, base_dir: str) -> bool:
-    return (spark.sparkContext.applicationId, base_dir) in _BUILT
-
-
-def zero_fill(df: DataFrame, widths: dict[str, int]) -> DataFrame:
-    from ..functions.vectors import zeros
-
-    for col, w in widths.items():
-        if col in df.columns:
-            df = df.withColumn(col, F.coalesce(F.col(col), zeros(w)))
-    return df
