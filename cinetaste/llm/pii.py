@@ -1,10 +1,12 @@
 """Personal data and secrets in whole texts, by weak supervision.
 
 Four kinds have a strict format (e-mail, IP address, payment card, phone) and are found by pattern
-and checksum. Secrets such as passwords and access keys have none. For these a wide pattern gives
-candidates, labelers vote on each (known formats, a gazetteer of key names, the characters around
-it, its shape), expectation-maximisation estimates how reliable each labeler is, and the resulting
-soft labels train a naive Bayes classifier that decides on every candidate.
+and checksum. Secrets such as passwords and access keys have none. Candidates for these are long runs
+with a digit, and whatever stands after a name such as "password" or "passport number". Labelers vote
+on each (known formats, a gazetteer of names, the characters around it, its shape), and
+expectation-maximisation estimates how reliable each labeler is. The resulting soft labels train a
+naive Bayes classifier that decides on candidates without a name. After a name a secret can look like
+anything, so there the votes decide, each weighed by its labeler's reliability.
 
 All work on texts is column expressions. The driver gets one table of counts per combination of
 votes and features, whose size the labelers bound, however many texts there are.
@@ -28,16 +30,32 @@ SECRET = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}+"
 BYTE = r"0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-#: Names that stand before a secret, and words that stand before harmless codes.
-SECRET_NAMES = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|bearer|credential)\W*$"
+#: Names that stand before a secret. The short ones are looked for at the start of a word only.
+NAME = (r"(?i:(?>password|passwd|passphrase|passcode|pwd|secret|token|credential|(?:api|access|private)[\x20_.-]?key"
+        r"|(?<![a-z])(?:passport|pass|authorization|auth|bearer|ssn|social\x20security)))")
+#: What may stand between a name and its value: the rest of the name, a sign, a filler word, a quote.
+LINK = (r"(?i:s|[0-9]++)?+(?:[_.-][A-Za-z0-9_.-]++|(?i:key|id|value|number))?+(?![A-Za-z0-9])[\"'`\])]{0,2}+"
+        r"(?:[\x20\t]*+[=:>(|~,-]++[\x20\t]*+|[\x20\t]++)(?:(?i:is|was|bearer|basic|number|no\.?|nr\.?)[\x20\t:=#]++){0,2}+[\"'`]?+")
+#: A value goes on to the closing quote, at most 200 characters away if it has blanks, or to the next blank or tag.
+VALUE = (r"(?:(?<=\")[^\"\s]++(?=\")|(?<=')[^'\s]++(?=')|(?<=\")[^\"\n]{1,200}+(?=\")|(?<=')[^'\n]{1,200}+(?=')"
+         r"|(?!</|<\w++>|(?<=[\"'`])[\"'`])\S[^\s&<]*+(?:(?!</|&\w++=)[&<][^\s&<]*+)*+)")
+#: How a name ends that is given a value, and is not just a word of the sentence.
+ASSIGNED = r"([=:>]\s*|[\"'`])$"
+#: Signs behind a value without quotes that belong to the sentence.
+CLOSING = r"(?<![,;.:)\]}\"'`])[,;.:)\]}\"'`]++$"
+
+#: Words that stand before harmless codes.
 HARMLESS_NAMES = r"(?i)(isbn|issn|doi|version|https?|www|order|figure|article|model|serial)\W*$"
-KNOWN_FORMATS = r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-\w{20,}|[0-9a-f]{16,})$"
+KNOWN_FORMATS = (r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{20,}|sk-\w{20,}|[0-9a-f]{16,}"
+                 r"|[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{0,3}[0-9]{6,9}[A-Z]?)$")
+#: What words of a sentence look like, and not most secrets.
+PLAIN_WORD = r"^\p{L}?[\p{Ll}\p{Lo}'’-]{0,15}$"
 
 
 def spans(text: Column, pattern: str) -> Column:
     """Leftmost matches as an array of ``start, end, value, before`` in code points, end exclusive.
 
-    ``before`` holds up to 24 characters in front of the match.
+    ``before`` holds up to 48 characters in front of the match.
     """
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
@@ -50,11 +68,28 @@ def spans(text: Column, pattern: str) -> Column:
         last = first + F.length(part["value"])
         return F.struct(last.alias("at"), F.array_append(acc["found"], F.struct(
             first.alias("start"), last.alias("end"), part["value"].alias("value"),
-            F.right(part["gap"], F.lit(24)).alias("before"))).alias("found"))
+            F.right(part["gap"], F.lit(48)).alias("before"))).alias("found"))
 
     return F.aggregate(F.filter(parts, lambda p: p["value"].isNotNull()), start, step, lambda acc: acc["found"])
 
 
+def candidates(text: Column) -> Column:
+    """Everything that may be a secret, like ``spans``: long runs with a digit, and values after a name."""
+    def value_of(s: Column) -> Column:
+        before = F.regexp_extract(s["value"], "^" + NAME + LINK, 0)
+        value = F.substring(s["value"], F.length(before) + 1, F.length(s["value"]))
+        value = F.when(before.rlike("[\"'`]$"), value).otherwise(F.regexp_replace(value, CLOSING, ""))
+        start = s["start"] + F.length(before)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                        before.alias("before"))
+
+    named = F.when(text.rlike(NAME), F.transform(spans(text, NAME + LINK + VALUE), value_of))
+    # Values that are such a run as a whole are found as one already.
+    other = F.filter(named, lambda s: (s["value"] != "") & ~s["value"].rlike(f"^{SECRET}$"))
+    runs = spans(text, SECRET)
+    return F.when(F.size(other) > 0, F.concat(runs, other)).otherwise(runs)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -78,15 +113,23 @@ CHECKS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 }
 
 
+def is_named(c: Column) -> Column:
+    return c["before"].rlike(NAME + LINK + "$")
+
+
 def votes(c: Column) -> dict[str, Column]:
     """What each labeler says of a candidate: 1 secret, -1 harmless, 0 nothing."""
     value, before = c["value"], c["before"]
+    switches = F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]"))
+    # After a name a value may be short, so any mixture counts there.
+    shape = F.when(value.rlike(PLAIN_WORD), -1).when(value.rlike(r"[^\p{L}'’-]") & value.rlike("[^0-9]"), 1).otherwise(0)
     return {
         "format": F.when(value.rlike(KNOWN_FORMATS), 1).when(value.rlike("^[0-9+/_-]+$"), -1).otherwise(0),
-        "gazetteer": F.when(before.rlike(SECRET_NAMES), 1).when(before.rlike(HARMLESS_NAMES), -1).otherwise(0),
-        "context": F.when(before.rlike("[=:]\\s*[\"']?$"), 1).when(before.rlike(r"[/.\w]$"), -1).otherwise(0),
-        "shape": F.when(F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) >= 4, 1).when(
-            F.regexp_count(value, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")) <= 1, -1).otherwise(0),
+        "gazetteer": F.when(is_named(c), F.when(
+            value.rlike(PLAIN_WORD) & ~before.rlike(ASSIGNED), -1).otherwise(1)).when(before.rlike(HARMLESS_NAMES), -1).otherwise(0),
+        "context": F.when(before.rlike("[=:]\\s*[\"']?$"), 1).when(before.rlike(r"[/.\w]$"), -1).when(
+            is_named(c) & before.rlike(r"\w\s+$"), -1).otherwise(0),
+        "shape": F.when(is_named(c), shape).when(switches >= 4, 1).when(switches <= 1, -1).otherwise(0),
     }
 
 
@@ -106,22 +149,25 @@ def features(c: Column) -> dict[str, Column]:
 
 def fit(texts: Column, docs: DataFrame) -> dict[str, dict[int, float]]:
     """Log-odds per feature value, and under ``prior`` of a candidate as such, from all texts."""
-    found = docs.select(F.explode(spans(texts, SECRET)).alias("c"))
+    found = docs.select(F.explode(candidates(texts)).alias("c"))
     names = [*(f"v_{k}" for k in votes(F.col("c"))), *(f"f_{k}" for k in features(F.col("c")))]
     counted = found.select(*(x.alias(n) for x, n in zip(
         [*votes(F.col("c")).values(), *features(F.col("c")).values()], names))).groupBy(names).count()
     rows = [(tuple(r[n] for n in names if n[0] == "v"), tuple(r[n] for n in names if n[0] == "f"), r["count"])
             for r in sorted(counted.collect())]
-    return train(rows, list(features(F.col("c"))))
+    return train(rows, list(features(F.col("c"))), list(votes(F.col("c"))))
 
 
-def train(rows: list[tuple[tuple, tuple, int]], names: list[str], rounds: int = 50) -> dict[str, dict[int, float]]:
+def train(rows: list[tuple[tuple, tuple, int]], names: list[str], labelers: list[str] | None = None,
+          rounds: int = 50) -> dict[str, dict[int, float]]:
     """Soft labels from votes by expectation-maximisation, then naive Bayes on the features.
 
     ``rows`` hold votes, features and a count. Reliabilities start from the majority vote and are
-    smoothed towards a labeler that is right in three of four votes.
+    smoothed towards a labeler that is right in three of four votes. The log-odds of the votes of
+    ``labelers`` are returned beside those of the features, with 0 for a labeler that says nothing.
     """
     truth = [1 / (1 + exp(-2 * sum(v))) for v, _, _ in rows]
+    worth: list[dict[int, float]] = [{} for _ in labelers or ()]
     for _ in range(rounds):
         total = sum(n for _, _, n in rows)
         prior = (sum(t * n for t, (_, _, n) in zip(truth, rows)) + 1) / (total + 2)
@@ -133,11 +179,15 @@ def train(rows: list[tuple[tuple, tuple, int]], names: list[str], rounds: int =
                 for t, (v, _, n) in zip(truth, rows):
                     seen[v[k]] += n * (t if label == 1 else 1 - t)
                 share[label] = {v: n / sum(seen.values()) for v, n in seen.items()}
+            if labelers:
+                # A vote for a secret never speaks against one, nor the other way round.
+                worth[k] = {v: v * max(0.0, v * log(share[1][v] / share[-1][v])) for v in (1, -1)}
             odds = [o + log(share[1][v[k]] / share[-1][v[k]]) for o, (v, _, _) in zip(odds, rows)]
         truth = [1 / (1 + exp(-max(-30.0, min(30.0, o)))) for o in odds]
     yes = sum(t * n for t, (_, _, n) in zip(truth, rows)) + 1
     no = sum((1 - t) * n for t, (_, _, n) in zip(truth, rows)) + 1
     model = {"prior": {0: log(yes / no)}}
+    model |= dict(zip(labelers or (), worth))
     for k, name in enumerate(names):
         seen: dict[int, list[float]] = {}
         for t, (_, f, n) in zip(truth, rows):
@@ -149,11 +199,25 @@ def train(rows: list[tuple[tuple, tuple, int]], names: list[str], rounds: int =
 
 
 def _is_secret(c: Column, model: dict[str, dict[int, float]]) -> Column:
-    score = F.lit(model["prior"][0])
-    for name, value in features(c).items():
-        for seen, odds in model[name].items():
-            score = score + F.when(value == seen, odds).otherwise(0.0)
-    return score > 0
+    def score(parts: dict[str, Column]) -> Column:
+        return sum((F.when(value == seen, odds).otherwise(0.0) for name, value in parts.items()
+                    for seen, odds in model[name].items()), F.lit(model["prior"][0]))
+
+    return F.when(is_named(c), score(votes(c)) > 0).otherwise(score(features(c)) > 0)
+
+
+def _joined(found: Column) -> Column:
+    """Spans in order of position, overlapping ones as one."""
+    kind = "array<struct<start:int,end:int>>"
+    parts = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+
+    def step(acc: Column, s: Column) -> Column:
+        last = F.try_element_at(acc, F.lit(-1))
+        return F.when((F.size(acc) > 0) & (s["start"] < last["end"]), F.array_append(
+            F.slice(acc, 1, F.size(acc) - 1), F.struct(last["start"].alias("start"), F.greatest(
+                last["end"], s["end"]).alias("end")))).otherwise(F.array_append(acc, s))
+
+    return F.when(F.size(found) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(kind), step))
 
 
 def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -173,7 +237,8 @@ def personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind, (sign, pattern, check) in CHECKS.items():
         out = out.withColumn(kind, F.when(F.col("text").contains(sign), spans(F.col("text"), pattern)))
         out = out.withColumn(kind, _passing(kind, check))
-    out = out.withColumn("secret", F.filter(spans(F.col("text"), SECRET), lambda s: _is_secret(s, model)))
+    out = out.withColumn("secret", F.filter(candidates(F.col("text")), lambda s: _is_secret(s, model)))
+    out = out.withColumn("secret", _joined(F.col("secret")))
     return out.select("row", F.concat(*map(_tagged, KINDS)).alias("found"))
 
 

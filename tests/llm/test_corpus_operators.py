@@ -214,6 +214,24 @@ def test_personal_data_equals_plain_patterns(spark, nothing):
     assert pii.personal_data(nothing).count() == 0
 
 
+def test_values_after_a_name_are_secrets_whatever_they_look_like(spark):
+    # Passwords, keys and numbers made up for this test.
+    hidden = {
+        'password = "Tr0ub4dor"': 'password = "<secret>"', 'secret="9f8e7d6c5b"': 'secret="<secret>"',
+        "pwd=P@ssw0rd!2024, ok": "pwd=<secret>, ok", 'api_key = "correcthorsebatterystaple"': 'api_key = "<secret>"',
+        "SSN: 123-45-6789": "SSN: <secret>", "passport number X1234567.": "passport number <secret>.",
+        '{"password": "four words of é", "user": "b"}': '{"password": "<secret>", "user": "b"}',
+        "SECRET_KEY_PROD=x": "SECRET_KEY_PROD=<secret>", "pwd=P@12345678901234 z": "pwd=<secret> z"}
+    plain = ["the secret garden", "Author: John Smith", "pass the salt", 'password=""', "className = foo", "a token of love"]
+    texts = [*hidden, *plain]
+    keys = [f'{prose(i, 30)} token = "{hashlib.sha1(b"%d" % i).hexdigest()}" then {10**15 + i}' for i in range(300)]
+    for others in ([], keys):
+        df = spark.createDataFrame([(t,) for t in texts + others], "text string")
+        found = dict(pii.personal_data(df).select("row.text", pii.masked(F.col("row.text"), F.col("found"))).collect())
+        assert {t: found[t] for t in texts} == hidden | {t: t for t in plain}
+        assert all(found[t].count("<secret>") == 1 for t in others)
+
+
 def test_labelers_that_agree_outvote_a_poor_one():
     rows = [((1, 1, -1), (1,), 40), ((-1, -1, 1), (0,), 60), ((1, 1, 1), (1,), 10), ((-1, -1, -1), (0,), 20)]
     model = pii.train(rows, ["f"])
