@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Weights for hashed features; words per chain, longer texts being cut into several chains.
+#: Weights for hashed features; words per part of a text, all parts being worked on at once.
 SLOTS, CHAIN = 1 << 18, 64
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
@@ -69,7 +69,9 @@ def _logistic(x):
 def chain_marginals(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of the toxic tag at every word, and expected moves between tags (2 x 2).
 
-    Texts of ``sizes`` words lie end to end in ``scores``. All chains advance together.
+    Texts of ``sizes`` words lie end to end in ``scores``. Long ones are cut into parts, and all
+    parts advance together, once for either tag before them. Messages are then handed on from part
+    to part, so the result is that of whole texts.
     """
     starts = np.cumsum(sizes) - sizes
     parts = -(-sizes // CHAIN)
@@ -83,25 +85,38 @@ def chain_marginals(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) ->
     e = np.where(inside, scores[np.minimum(at, len(scores) - 1)], 0.0)
     go = np.exp(moves)
     emit = np.exp(np.clip(e, -30, 30))
-    # Messages are kept as shares of the two tags, so they never leave the range of doubles.
-    ahead = np.empty((CHAIN, 2, len(first)))
-    now = np.full((2, len(first)), 0.5)
+    n, opens = len(first), offset == 0
+    # Messages by tag before the part and own tag. They are kept as shares, so they never leave the range of doubles.
+    either = np.empty((CHAIN, 2, 2, n))
     for t in range(CHAIN):
-        new = now if t == 0 else go.T @ now
-        new = np.stack([new[0], new[1] * emit[t]])
-        now = ahead[t] = new / new.sum(axis=0)
-    marginals, pairs = np.empty((CHAIN, len(first))), np.zeros((2, 2))
-    back = np.ones((2, len(first)))
+        new = np.where(opens, 1.0, go[:, :, None]) if t == 0 else np.einsum("sin,ij->sjn", either[t - 1], go)
+        new[:, 1] *= emit[t]
+        either[t] = new / new.sum(axis=(0, 1))
+    whole = either[length - 1, :, :, np.arange(n)]
+    before, after = np.full((n, 2), 0.5), np.ones((n, 2))
+    heads = np.flatnonzero(opens)
+    rest = parts[parts > 0]
+    for k in range(1, rest.max()):
+        at_k = heads[rest > k] + k
+        new = np.einsum("ns,nsj->nj", before[at_k - 1], whole[at_k - 1])
+        before[at_k] = new / new.sum(axis=1, keepdims=True)
+    for k in range(rest.max() - 1, 0, -1):
+        at_k = heads[rest > k] + k
+        new = np.einsum("nsj,nj->ns", whole[at_k], after[at_k])
+        after[at_k - 1] = new / new.sum(axis=1, keepdims=True)
+    before, after = before.T, after.T
+    ahead = (either * before[None, :, None]).sum(axis=1)
+    marginals, pairs = np.empty((CHAIN, n)), np.zeros((2, 2))
+    back = after
     for t in range(CHAIN - 1, -1, -1):
         both = ahead[t] * back
         marginals[t] = both[1] / both.sum(axis=0)
-        if t:
-            own = back * np.stack([np.ones(len(first)), emit[t]])
-            joint = ahead[t - 1][:, None] * go[:, :, None] * own[None]
-            pairs += (joint / joint.sum(axis=(0, 1)) * inside[t]).sum(axis=2)
-            new = go @ own
-            # Beyond the end of a chain there is nothing to tell.
-            back = np.where(inside[t], new / new.sum(axis=0), 1.0)
+        own = back * np.stack([np.ones(n), emit[t]])
+        joint = (ahead[t - 1] if t else before)[:, None] * go[:, :, None] * own[None]
+        pairs += (joint / joint.sum(axis=(0, 1)) * (inside[t] if t else ~opens)).sum(axis=2)
+        new = go @ own
+        # Beyond the end of a text there is nothing to tell.
+        back = np.where(inside[t], new / new.sum(axis=0), after)
     out = np.empty(len(scores))
     out[at[inside]] = marginals[inside]
     return out, pairs
@@ -140,7 +155,7 @@ def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 6
     tagger = Tagger(np.zeros(SLOTS), -3.0, np.zeros((2, 2)), np.zeros(3))
     steps = [np.full(SLOTS, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
     places = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    inner = places % CHAIN > 0
+    inner = places > 0
     tags = labels.astype(int)
     true_pairs = np.zeros((2, 2))
     np.add.at(true_pairs, (tags[np.flatnonzero(inner) - 1], tags[inner]), 1)

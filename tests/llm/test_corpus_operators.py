@@ -286,6 +286,25 @@ def test_chain_marginals_equal_enumeration():
     assert np.allclose(toxicity.chain_marginals(scores, np.array([6]), moves)[0], hits / total)
 
 
+def test_long_texts_are_one_chain():
+    rng = np.random.default_rng(2)
+    sizes, moves = np.array([0, 200, 64, 1, 129]), np.array([[1.0, -2.0], [-1.0, 2.0]])
+    scores, go = rng.normal(size=sizes.sum()), np.exp(moves)
+    expected, pairs = [], np.zeros((2, 2))
+    for own in np.split(scores, np.cumsum(sizes)[:-1]):
+        emit = np.stack([np.ones(len(own)), np.exp(own)], axis=1)
+        ahead, back = emit.copy(), np.ones_like(emit)
+        for t in range(1, len(own)):
+            ahead[t] *= ahead[t - 1] @ go
+        for t in range(len(own) - 1, 0, -1):
+            back[t - 1] = go @ (emit[t] * back[t])
+            joint = ahead[t - 1][:, None] * go * emit[t] * back[t]
+            pairs += joint / joint.sum()
+        expected.extend((ahead * back)[:, 1] / (ahead * back).sum(axis=1))
+    found = toxicity.chain_marginals(scores, sizes, moves)
+    assert np.allclose(found[0], expected) and np.allclose(found[1], pairs)
+
+
 def test_toxicity_is_learned_and_located(spark, nothing):
     # "grubble" and "snark" stand for insults; the texts and labels are made up for this test.
     rng = random.Random(3)
