@@ -123,11 +123,11 @@ def chain_marginals(scores: np.ndarray, sizes: np.ndarray, moves: np.ndarray) ->
 
 
 def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 60, min_ratio: float = 20.0,
-        min_share: float = 0.02) -> Tagger:
+        max_chance: float = 1e-3) -> Tagger:
     """Fit the field and the document curve; ``shares`` weigh the sample's rows to the true classes.
 
-    A feature marks toxic tokens if at least ``min_share`` of the toxic documents, and three of
-    them, have it, ``min_ratio`` times as often as clean ones. Copies of a document count once
+    A feature marks toxic tokens if three toxic documents or more have it, ``min_ratio`` times as
+    often as clean ones, and chance would deal it so with a probability of at most ``max_chance``. Copies of a document count once
     there, or else any of its words would look telling.
     """
     index: dict[str, int] = {}
@@ -148,7 +148,7 @@ def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 6
     seen = seen[single[seen // SLOTS]]
     bad = np.bincount(seen[toxic[seen // SLOTS] == 1] % SLOTS, minlength=SLOTS)
     good = np.bincount(seen[toxic[seen // SLOTS] == 0] % SLOTS, minlength=SLOTS)
-    telling = (bad >= max(3, min_share * n_bad)) & (
+    telling = (bad >= 3) & (chance(bad, good, n_bad / max(1, n_bad + n_good)) <= max_chance) & (
         (bad + 0.5) / (n_bad + 1) >= min_ratio * (good + 0.5) / (n_good + 1))
     labels = (telling[table].any(axis=1)[words] & (toxic[owner] == 1)).astype(float)
 
@@ -179,6 +179,15 @@ def fit(texts: list[str], toxic: np.ndarray, shares: np.ndarray, rounds: int = 6
     return tagger
 
 
+def chance(bad: np.ndarray, good: np.ndarray, share: float) -> np.ndarray:
+    """Bound on the probability that of ``bad + good`` documents so many are toxic, if a ``share`` of all is."""
+    total = np.maximum(bad + good, 1)
+    part = bad / total
+    with np.errstate(divide="ignore", invalid="ignore"):
+        far = np.where(bad > 0, bad * np.log(part / share), 0) + np.where(good > 0, good * np.log((1 - part) / (1 - share)), 0)
+    return np.where(part > share, np.exp(-far), 1.0)
+
+
 def _copy_key(words: list[str]) -> int:
     """Alike for most near copies: the smallest hash among runs of five words."""
     return min(zlib.crc32(" ".join(words[i:i + 5]).encode("utf-8", "surrogatepass"))

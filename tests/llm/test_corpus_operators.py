@@ -305,6 +305,14 @@ def test_long_texts_are_one_chain():
     assert np.allclose(found[0], expected) and np.allclose(found[1], pairs)
 
 
+def test_rare_insults_are_learned_from_many_labels():
+    # "grubble" stands for a common insult and "snark" for a rare one; the texts are made up for this test.
+    texts = [prose(i, 12) + (" snark" if i < 24 and i % 2 else " grubble" if i % 2 else "") for i in range(1600)]
+    tagger = toxicity.fit(texts, np.arange(1600) % 2, np.ones(1600))
+    assert tagger.tag([prose(5000, 6) + " snark " + prose(5001, 6)])[0][6] > 0.5
+    assert max(m.max() for m in tagger.tag([prose(i, 40) for i in range(6000, 6050)])) < 0.5
+
+
 def test_toxicity_is_learned_and_located(spark, nothing):
     # "grubble" and "snark" stand for insults; the texts and labels are made up for this test.
     rng = random.Random(3)
