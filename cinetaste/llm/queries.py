@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import bpe_decoded, bpe_encoded, digest_of_ids
+from .chats import conversations, learned_text, turn_links, turns
+from .clusters import clustered
 from .huffman import encoded, read_ids, write_ids
+from .lexical_search import ranked
 from .packing import packed
 from .pii import CHECKS, as_list, count_of, personal_data
 from .quality_rules import BLANK_RUN, BLANKS, quality_rules
@@ -109,3 +113,40 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         digest_of_ids(F.col("ids")).alias("ids_sha256"),
         F.sha2(bpe_decoded(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations given as rows of ``conv_id, turn, role, text``, formatted and read back, with digests.
+
+    Rows without a turn come first; those that share a turn follow one another by role and text.
+    """
+    texts = rows.select(F.col("conv_id").alias("tree"), F.coalesce(F.col("turn").cast("long"), F.lit(-1 << 63)).alias("id"), "role", "text")
+    chats = conversations(turn_links(texts), texts)
+    read = chats.select(F.col("tree").alias("conv_id"), "chat", F.explode(F.array(turns(F.col("chat")))).alias("turns"),
+                        F.explode(F.array(learned_text(F.col("chat"), F.col("loss")))).alias("learned"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("chat").cast("long").alias("formatted_chars"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance, the sums of distances and a digest of the centroid."""
+    found, centroids = clustered(_table(spark, sf_dir, "embeddings"))
+    inertia = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+
+    def own(values: list, kind: str) -> Column:
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster")).cast(kind)
+
+    return found.select(
+        F.col("id").alias("vec_id"), "cluster", "distance",
+        own([inertia.get(c, 0) for c in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"), own(digests, "string").alias("centroid_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item by weighted terms."""
+    found = ranked(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("search").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
