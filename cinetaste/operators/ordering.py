@@ -106,3 +106,20 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
     return found.select(*group, "n", *[
         (F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
         for name, h in ranks.items()])
+
+
+def last_before(df: DataFrame, pos: str, value: Column, out: str, block: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the latest non-null ``value`` at or before each row, along all rows.
+
+    ``pos`` numbers the rows without gaps, as ``global_positions`` does. Rows are walked in blocks
+    of fixed size, and only the last value of each block passes to later ones.
+    """
+    marked = df.withColumn("_block", F.floor(F.col(pos) / block)).withColumn(out, value)
+    ends = marked.where(F.col(out).isNotNull()).groupBy("_block").agg(F.max_by(out, pos).alias("_end"))
+    # One row per block of a million rows: small enough for a global window.
+    before = marked.select("_block").distinct().join(ends, "_block", "left").select(
+        "_block", F.last("_end", ignorenulls=True).over(
+            Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    within = F.last(out, ignorenulls=True).over(Window.partitionBy("_block").orderBy(pos))
+    return marked.withColumn(out, within).join(before, "_block").withColumn(
+        out, F.coalesce(out, "_carried")).drop("_block", "_carried")

@@ -10,7 +10,7 @@ holds a user's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
@@ -278,3 +278,17 @@ def locale_names(locales: DataFrame) -> DataFrame:
         locales.select("kind", F.col("english_name").alias("name")).distinct()
         .orderBy("kind", "name")
     )
+
+
+def settings_choices(locales: DataFrame) -> DataFrame:
+    """``kind, position, name``: countries and languages by name, with Any before all languages.
+
+    Names stay as written, in code point order; empty ones are left out. The lists are as short as
+    the fixed table of locales.
+    """
+    names = locales.where(F.col("kind").isin("country", "language") & (F.col("english_name") != "")).select(
+        "kind", F.col("english_name").alias("name"))
+    none = locales.sparkSession.range(1).select(F.lit("language").alias("kind"), F.lit("Any").alias("name"))
+    order = Window.partitionBy("kind").orderBy((F.col("kind") == "language") & (F.col("name") != "Any"), "name")
+    return names.unionByName(none).distinct().select(
+        "kind", F.row_number().over(order).alias("position"), "name")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import state as ST
+from ..operators.subscription_history import subscription_history
 from .common import catalog, output_dir, write_parquet
 
 
@@ -37,6 +38,16 @@ def current_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.current_subscriptions(effects(spark, base_dir))
 
 
+def filter_providers_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's subscriptions and their country after every event that changes them."""
+    return subscription_history(effects(spark, base_dir))
+
+
+def settings_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The countries and languages to choose from in the settings, in order."""
+    return ST.settings_choices(catalog(spark, base_dir).locales)
+
+
 def current_preferences(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.current_preferences(effects(spark, base_dir))
 
@@ -62,6 +73,15 @@ def user_state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
+SETTINGS_LISTS_SQL = """
+with names as (
+  select distinct kind, english_name as name, 1 as later from locales
+  where kind in ('country', 'language') and english_name <> '' and (kind, english_name) <> ('language', 'Any')
+  union all select 'language', 'Any', 0)
+select kind, (row_number() over (partition by kind order by later, name collate "binary"))::int as position, name
+from names
+"""
+
 EFFECTS_CTE = """
 ev as (select * from (select *, row_number() over (partition by event_id order by ingested_at) as _k
                       from user_actions) where _k = 1),
