@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
-from ..functions.vectors import onehot
+from ..functions.vectors import array_sum_agg, onehot, scale, zeros
 from .ordering import exact_percentiles, global_positions
 
 
@@ -207,3 +207,35 @@ def bayesian_quality(films: DataFrame) -> DataFrame:
     if lo is None or not math.isfinite(hi - lo) or hi - lo <= 0:
         return raw.select("film_id", F.lit(0.0).alias("quality"))
     return raw.select("film_id", ((F.col("raw") - F.lit(lo)) / F.lit(hi - lo)).alias("quality"))
+
+
+def fold_in(docs: DataFrame, model: DataFrame, width: int) -> DataFrame:
+    """Films placed in a stored keyword space: ``film_id, known_keywords, vec``, one row per film of ``docs``.
+
+    ``docs`` lists each film's ``keyword_ids``. The weight of a keyword is how often it is listed times
+    its stored IDF, and a film's weights have length 1. Null ids and ids that ``model`` lacks don't count.
+    """
+    counts = docs.select("film_id", F.explode("keyword_ids").alias("keyword_id")).groupBy("film_id", "keyword_id").agg(
+        F.count(F.lit(1)).alias("tf"))
+    weighted = counts.join(model, "keyword_id").withColumn("w", F.col("tf") * F.col("idf"))
+    placed = weighted.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"),
+        array_sum_agg(scale(F.col("loadings"), F.col("w"))).alias("sum"))
+    return docs.select("film_id").join(placed, "film_id", "left").select(
+        "film_id", F.coalesce("n", F.lit(0)).alias("known_keywords"),
+        F.coalesce(F.transform("sum", lambda x: x / F.col("length")), zeros(width)).alias("vec"))
+
+
+def kept_variance(cells: DataFrame, term: str, value: str, vectors: DataFrame, n: int, width: int) -> DataFrame:
+    """``terms, components, explained``: variance of projected columns over that of the input's columns.
+
+    ``cells`` holds the non-zero values of a matrix with ``n`` rows; ``vectors`` has its projected rows.
+    """
+    columns = cells.groupBy(term).agg(F.sum(value).alias("s"), F.sum(F.col(value) * F.col(value)).alias("q"))
+    whole = columns.agg(F.count("*").alias("terms"), F.sum(F.col("q") / n - (F.col("s") / n) ** 2).alias("all"))
+    sums = vectors.where(F.size("vec") > 0).agg(array_sum_agg(F.col("vec")).alias("s"), F.sum(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)).alias("q"))
+    kept = sums.select((F.col("q") / n - F.aggregate("s", F.lit(0.0), lambda a, x: a + (x / n) ** 2)).alias("kept"))
+    # Two tables of one row each.
+    return whole.crossJoin(kept).select(
+        "terms", F.lit(width).alias("components"),
+        F.when(F.col("all") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("kept") / F.col("all")))).otherwise(0.0).alias("explained"))

@@ -12,8 +12,11 @@ tall factor kept as a DataFrame keyed by row or column id:
 * The random test matrix is generated per column id from a hash, so it is never
   materialized on the driver and is identical on every run.
 
-With ``l >= min(rows, columns)`` the range is captured exactly; otherwise five
-power iterations sharpen the leading subspace.  The projection ``X V`` is
+If the matrix has few rows or few columns, the Gram matrix of that side fits into
+a task. It is then summed in one pass, and the decomposition is exact.
+
+With ``l >= min(rows, columns)`` the range is captured exactly; otherwise power
+iterations sharpen the leading subspace until the singular values settle.  The projection ``X V`` is
 recomputed by join from the stored basis, so stored loadings and film vectors
 agree to rounding.
 """
@@ -25,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +41,10 @@ from ..session import durable
 _EIG_FLOOR = 1e-12
 
 
+#: Most ids of the shorter side for an exact decomposition; its Gram matrix then takes 72 MB.
+EXACT_SIDE = 3000
+
+
 @dataclass
 class SvdFit:
     basis: DataFrame            # (c, loadings array<double>), k values per column id
@@ -131,13 +139,68 @@ def _orthonormal_basis(t: DataFrame, key: str, width: int) -> tuple[DataFrame, n
     return durable(_apply(t, key, r)), np.sqrt(lam[keep])
 
 
-def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
-                  tolerance: float = 1e-4, max_rounds: int = 40, seed: int = 42) -> SvdFit:
+def _side_gram(x: DataFrame, side: str, ids: np.ndarray) -> np.ndarray:
+    """Inner products between the lines of one side, ``ids`` in ascending order.
+
+    Tasks see whole lines of the other side, each with at most one value per id, and sum dense products.
+    """
+    other, d = ("r", "c")[side == "r"], len(ids)
+
+    def partial(batches):
+        total = np.zeros((d, d))
+        for batch in batches:
+            ends = batch["ids"].offsets.to_numpy()
+            at, values = np.searchsorted(ids, batch["ids"].values.to_numpy()), batch["vs"].values.to_numpy()
+            for a in range(0, len(batch), 1000):
+                b = min(a + 1000, len(batch))
+                dense, cells = np.zeros((b - a, d)), slice(ends[a], ends[b])
+                np.add.at(dense, (np.repeat(np.arange(b - a), np.diff(ends[a:b + 1])), at[cells]), values[cells])
+                total += dense.T @ dense
+        for a in range(0, d, 500):
+            part = total[a:a + 500]
+            lists = pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * d, part.ravel())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(a, a + len(part)), pa.int32()), lists], ["i", "g"])
+
+    lines = x.groupBy(other).agg(F.collect_list(F.struct(side, "v")).alias("e")).select(
+        F.col(f"e.{side}").alias("ids"), F.col("e.v").alias("vs"))
+    # Few tasks, because each of them sends a whole partial matrix.
+    summed = lines.coalesce(8).mapInArrow(partial, "i int, g array<double>").groupBy("i").agg(
+        array_sum_agg(F.col("g")).alias("g")).toArrow().combine_chunks()
+    gram = np.zeros((d, d))
+    if len(summed):
+        gram[summed["i"].to_numpy()] = summed["g"].combine_chunks().flatten().to_numpy().reshape(-1, d)
+    return gram
+
+
+def _vectors_of(x: DataFrame, key: str, ids: np.ndarray, vectors: np.ndarray) -> DataFrame:
+    lists = pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * vectors.shape[1], np.ascontiguousarray(vectors).ravel())
+    return x.sparkSession.createDataFrame(pa.table({key: pa.array(ids), "vec": lists}))
+
+
+def _exact_svd(x: DataFrame, side: str, k: int) -> SvdFit:
+    """The same result from the Gram matrix of the shorter side."""
+    ids = np.sort(x.select(side).distinct().toArrow()[side].to_numpy())
+    lam, vectors = np.linalg.eigh(_side_gram(x, side, ids))
+    kk = min(k, int((lam > lam[-1] * _EIG_FLOOR).sum()))
+    sigma, vectors = np.sqrt(lam[::-1][:kk]), vectors[:, ::-1][:, :kk]
+    if side == "c":
+        basis = _vectors_of(x, "c", ids, vectors * np.where(vectors.sum(axis=0) < 0, -1.0, 1.0))
+    else:
+        basis = durable(_product(x, _vectors_of(x, "r", ids, vectors / sigma), "r", "c"))
+        sums = np.asarray(basis.agg(array_sum_agg(F.col("vec")).alias("s")).first()["s"])
+        basis = _apply(basis, "c", np.diag(np.where(sums < 0, -1.0, 1.0)))
+    basis = durable(basis)
+    return SvdFit(basis.select("c", F.col("vec").alias("loadings")), sigma.tolist(), _product(x, basis, "c", "r"), kk)
+
+
+def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200, tolerance: float = 1e-4,
+                  max_rounds: int = 40, seed: int = 42, exact_side: int = EXACT_SIDE) -> SvdFit:
     """Top-``k`` uncentered SVD of the sparse matrix ``x`` (``k`` capped at its rank).
 
     Subspace iteration on a random sketch of ``2 k + 10`` columns, until no wanted singular
     value moves by more than ``tolerance`` times the largest. The values come with each
-    round's orthonormal basis, so the test costs no extra pass.
+    round's orthonormal basis, so the test costs no extra pass. A matrix with up to ``exact_side``
+    rows or columns is decomposed exactly instead.
     """
     x = durable(x.select(F.col(row).alias("r"), F.col(col).alias("c"),
                          F.col(value).cast("double").alias("v"))
@@ -151,6 +214,9 @@ def truncated_svd(x: DataFrame, row: str, col: str, value: str, k: int = 200,
         return SvdFit(empty_basis, [], x.select("r").distinct().select(
             "r", F.array().cast("array<double>").alias("vec")), 0)
 
+    if min(n_rows, n_cols) <= exact_side:
+        return _exact_svd(x, "c" if n_cols <= n_rows else "r", k)
+
     omega = x.select("c").distinct().select("c", _gaussian_block(F.col("c"), width, seed).alias("vec"))
     y = _product(x, omega, "c", "r")
     q, spread = _orthonormalize(y, "r", width)

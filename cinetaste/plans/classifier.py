@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import classify as CL
 from ..operators import moods as MO
-from .common import catalog, output_dir, write_parquet
-
-_BOARDS: dict[tuple[str, str], str] = {}
+from ..sources.versions import Versions
+from .common import catalog, inputs_key
 
 
 def single_label_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,14 +85,17 @@ def baseline_mood_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classifier_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fourteen (model, scaling) rows; computed once per session and catalog folder."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _BOARDS:
+    """Fourteen (model, scaling) rows; stored, and computed again when keywords or labels change."""
+    key, tables = inputs_key(spark, base_dir, ["keywords", "keyword_labels"]), Versions(spark, base_dir)
+    found = tables.current("leaderboard")
+    if found is None or found.facts["inputs"] != key:
         splits, names = labelled_splits(spark, base_dir)
-        path = output_dir(spark, "leaderboard")
-        write_parquet(CL.leaderboard(splits, names), path)
-        _BOARDS[key] = path
-    return spark.read.parquet(_BOARDS[key])
+        try:
+            path = tables.write("leaderboard", CL.leaderboard(splits, names))
+        finally:
+            splits.unpersist()
+        found = tables.publish("leaderboard", [path], {"inputs": key}, after=found)
+    return tables.read(found)[0]
 
 
 def best_mood_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,14 +167,17 @@ def keyword_mood_map_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyword_mood_map(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """One map of lower-case mood to weight per keyword name.
 
-    Written as JSON, one entry per line, beside the leaderboard as CSV with a header.
+    Stored as JSON, one entry per line, beside the leaderboard as CSV with a header.
     """
-    root = output_dir(spark, "keyword-moods", out_root)
+    tables = Versions(spark, base_dir, out_root)
+    root = tables.new_folder("keyword-mood-map")
     classifier_leaderboard(spark, base_dir).coalesce(1).write.option("header", True).csv(f"{root}/leaderboard")
     mood_map = keyword_mood_map_of(spark, base_dir).groupBy("keyword_name").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("mood", "weight")))).alias("moods"))
     mood_map.write.json(f"{root}/keyword_mood_map")
-    return spark.read.schema(mood_map.schema).json(f"{root}/keyword_mood_map")
+    stored = spark.read.schema(mood_map.schema).json(f"{root}/keyword_mood_map")
+    tables.publish("keyword-mood-map", [root], {"rows": stored.count()}, after=tables.current("keyword-mood-map"))
+    return stored
 
 
 def keyword_mood_training(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -190,7 +195,11 @@ def film_mood_build(spark: SparkSession, base_dir: str, out_root: str | None = N
     ov = MO.lexicon_emotion_scores(MO.overview_texts(c.films), lex)
     rv = MO.lexicon_emotion_scores(MO.review_texts(c.films, c.film_reviews), lex)
     scores = MO.combine_mood_signals(genre, keyword, ov, rv)
-    return write_parquet(scores, output_dir(spark, "film-moods", out_root))
+    tables = Versions(spark, base_dir, out_root)
+    path = tables.write("film-moods", scores)
+    stored = spark.read.parquet(path)
+    tables.publish("film-moods", [path], {"rows": stored.count()}, after=tables.current("film-moods"))
+    return stored
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------

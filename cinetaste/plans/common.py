@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -9,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import ensure_checkpoint_dir
 from ..sources.catalog import Catalog
-
-OUTPUT_CONF = "spark.cinetaste.output.dir"
+from ..sources.versions import OUTPUT_CONF
 
 
 def catalog(spark: SparkSession, base_dir: str) -> Catalog:
@@ -30,8 +30,8 @@ def output_dir(spark: SparkSession, name: str, root: str | None = None) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def inputs_key(spark: SparkSession, base_dir: str, tables: list[str]) -> tuple:
-    """Names, sizes and times of the tables' files: it changes whenever one of the tables does."""
+def inputs_key(spark: SparkSession, base_dir: str, tables: list[str]) -> str:
+    """A digest of names, sizes and times of the tables' files: it changes whenever one of the tables does."""
     jvm = spark.sparkContext._jvm
     found = []
     for table in tables:
@@ -41,7 +41,7 @@ def inputs_key(spark: SparkSession, base_dir: str, tables: list[str]) -> tuple:
         while files is not None and files.hasNext():
             f = files.next()
             found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return spark.sparkContext.applicationId, base_dir, *sorted(found)
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from ..functions import constants as K
 from ..functions.vectors import zeros
 from ..operators import features as FE
+from ..operators.details import latest_documents
 from ..operators.svd import SvdFit, truncated_svd
-from .common import catalog, inputs_key, output_dir, write_parquet
-
-_BUILDS: dict[tuple, "FeatureBuild"] = {}
+from ..sources.versions import Versions
+from .common import catalog, inputs_key
 
 #: Tables that the features are made from.
 FEATURE_TABLES = ["films", "film_genres", "film_keywords", "film_crew", "film_cast", "genres"]
 
+#: Tables that the keyword model is made from.
+MODEL_TABLES = ["films", "film_keywords"]
+
 FEATURE_COLUMNS = [
     "film_id", "row_index", "keyword_vec", "director_vec", "actor_vec", "genre_vec",
     "decade_vec", "lang_vec", "runtime_score", "popularity_score", "quality",
@@ -126,27 +130,37 @@ def person_model_table(fit: SvdFit) -> DataFrame:
 
 
 def projection_model_store(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Fit the keyword projection, write its model table, and return the written copy."""
+    """Fit the keyword projection and store its model for later runs; returns the stored table."""
     c = catalog(spark, base_dir)
+    key = inputs_key(spark, base_dir, MODEL_TABLES)
     fit, idf = fit_keyword_projection(c.films, c.film_keywords)
-    path = output_dir(spark, "keyword-model", out_root)
-    return write_parquet(keyword_model_table(fit, idf), path)
+    tables = Versions(spark, base_dir, out_root)
+    path = tables.write("keyword-model", keyword_model_table(fit, idf))
+    tables.publish("keyword-model", [path], {"inputs": key, "width": fit.k}, after=tables.current("keyword-model"))
+    return spark.read.parquet(path)
 
 
-def project_new_films(film_keywords_new: DataFrame, model: DataFrame) -> DataFrame:
-    """Project films outside the fit with a stored keyword model.
+def stored_keyword_model(spark: SparkSession, base_dir: str, out_root: str | None = None) -> tuple[DataFrame, int]:
+    """The keyword model that an earlier run stored for the present tables, or a new one; with its width."""
+    build = latest_build(spark, base_dir, out_root)
+    if build:
+        return spark.read.parquet(build.paths["keyword_model"]), build.widths["keyword_vec"]
+    tables = Versions(spark, base_dir, out_root)
+    model = tables.current("keyword-model")
+    if model is None or model.facts["inputs"] != inputs_key(spark, base_dir, MODEL_TABLES):
+        projection_model_store(spark, base_dir, out_root)
+        model = tables.current("keyword-model")
+    return tables.read(model)[0], model.facts["width"]
 
-    TF is the edge count, IDF comes from the model, rows are L2-normalized over the
-    known keywords, then multiplied by the stored loadings.
-    """
-    from ..functions.vectors import array_sum_agg, scale
-    from pyspark.sql import Window
 
-    tf = film_keywords_new.groupBy("film_id", "keyword_id").agg(F.count(F.lit(1)).alias("tf"))
-    w = tf.join(model, "keyword_id").withColumn("w", F.col("tf") * F.col("idf"))
-    w = w.withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(
-        Window.partitionBy("film_id"))))
-    return w.groupBy("film_id").agg(array_sum_agg(scale(F.col("loadings"), F.col("w"))).alias("vec"))
+def new_film_projection(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Films with a fetched document, placed in the keyword space by the stored model.
+
+    The model is used as it is, without fitting it again. A film whose keywords it doesn't know gets zeros.
+    """
+    model, width = stored_keyword_model(spark, base_dir, out_root)
+    docs = latest_documents(catalog(spark, base_dir).film_details).select("film_id", F.col("keywords.id").alias("keyword_ids"))
+    return FE.fold_in(docs, model, width)
 
 
 # --- the offline build -------------------------------------------------------------------
@@ -180,6 +194,7 @@ def assemble_features(films: DataFrame, film_genres: DataFrame, genres: DataFram
 
 
 def build_features(spark: SparkSession, base_dir: str, out_root: str | None = None) -> FeatureBuild:
+    """Make all features and models, and store them as one set that a later run finds."""
     key = inputs_key(spark, base_dir, FEATURE_TABLES)
     c = catalog(spark, base_dir)
     films = c.films
@@ -190,27 +205,24 @@ def build_features(spark: SparkSession, base_dir: str, out_root: str | None = No
         director = pool.submit(fit_director_projection, films, c.film_crew)
         actor = pool.submit(fit_actor_projection, films, c.film_cast)
         (kfit, idf), dfit, afit = keyword.result(), director.result(), actor.result()
-    root = output_dir(spark, "film-features", out_root)
-    paths = {
-        "features": f"{root}/film_features",
-        "keyword_model": f"{root}/models/keyword",
-        "director_model": f"{root}/models/director",
-        "actor_model": f"{root}/models/actor",
-    }
-    write_parquet(keyword_model_table(kfit, idf), paths["keyword_model"])
-    write_parquet(person_model_table(dfit), paths["director_model"])
-    write_parquet(person_model_table(afit), paths["actor_model"])
-    feats = write_parquet(assemble_features(films, c.film_genres, c.genres, kfit, dfit, afit),
-                          paths["features"])
+    tables = Versions(spark, base_dir, out_root)
+    paths = {name: tables.write("film-features", rows) for name, rows in {
+        "keyword_model": keyword_model_table(kfit, idf), "director_model": person_model_table(dfit),
+        "actor_model": person_model_table(afit),
+        "features": assemble_features(films, c.film_genres, c.genres, kfit, dfit, afit)}.items()}
     widths = {"keyword_vec": kfit.k, "director_vec": dfit.k, "actor_vec": afit.k}
-    build = FeatureBuild(feats, paths, widths)
-    _BUILDS[key] = build
-    return build
+    tables.publish("film-features", list(paths.values()), {"inputs": key, "paths": paths, "widths": widths},
+                   after=tables.current("film-features"))
+    return FeatureBuild(spark.read.parquet(paths["features"]), paths, widths)
 
 
-def latest_build(spark: SparkSession, base_dir: str) -> FeatureBuild | None:
-    """The feature set this session wrote for ``base_dir``, unless its tables have changed since."""
-    return _BUILDS.get(inputs_key(spark, base_dir, FEATURE_TABLES))
+def latest_build(spark: SparkSession, base_dir: str, out_root: str | None = None) -> FeatureBuild | None:
+    """The feature set that this or an earlier run stored, unless the tables have changed since."""
+    found = Versions(spark, base_dir, out_root).current("film-features")
+    if found is None or found.facts["inputs"] != inputs_key(spark, base_dir, FEATURE_TABLES):
+        return None
+    paths = found.facts["paths"]
+    return FeatureBuild(spark.read.parquet(paths["features"]), paths, found.facts["widths"])
 
 
 def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]) -> DataFrame:
@@ -219,28 +231,36 @@ def verify_features(spark: SparkSession, films: DataFrame, paths: dict[str, str]
 
     expected = films.select("film_id").distinct().count()
     rows = []
-    for name, path in paths.items():
+    for name in ["features", "keyword_model", "director_model", "actor_model"]:
+        columns = [f"features.{c}" for c in FEATURE_COLUMNS[1:]] if name == "features" else []
         try:
-            df = spark.read.parquet(path)
+            df = spark.read.parquet(paths[name])
+        except (KeyError, AnalysisException):
+            rows += [(n, False, 0, expected if n.startswith("features") else None, False) for n in [*columns, name]]
+            continue
+        if name == "features":
+            filled = df.agg(F.count("*").alias(name), *[F.count(c).alias(f"features.{c}") for c in FEATURE_COLUMNS[1:]])
+            rows += [(n, True, count, expected, count == expected) for n, count in filled.first().asDict().items()]
+        else:
             n = df.count()
-            if name == "features":
-                counts = df.agg(*[F.count(col).alias(col) for col in FEATURE_COLUMNS[1:]]).first()
-                for col, filled in counts.asDict().items():
-                    rows.append((f"features.{col}", True, filled, expected, filled == expected))
-                ok = n == expected
-            else:
-                ok = n > 0 or expected == 0
-            rows.append((name, True, n, expected if name == "features" else None, ok))
-        except AnalysisException:
-            rows.append((name, False, 0, None, False))
+            rows.append((name, True, n, None, n > 0 or expected == 0))
     return spark.createDataFrame(
         rows, "artifact string, exists boolean, rows bigint, expected bigint, ok boolean")
 
 
-def film_feature_build(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Build, write and verify the aligned features; returns the written feature table."""
-    build = build_features(spark, base_dir, out_root)
-    status = verify_features(spark, catalog(spark, base_dir).films, build.paths)
+def film_feature_build(spark: SparkSession, base_dir: str, out_root: str | None = None, rebuild: bool = False) -> DataFrame:
+    """The aligned features of all films, built, stored and verified.
+
+    A complete set that an earlier run stored for the present tables is used again unless ``rebuild``
+    is set. The verification is stored as ``feature-report``, with whether such a set was found.
+    """
+    films = catalog(spark, base_dir).films
+    found = latest_build(spark, base_dir, out_root)
+    complete = found is not None and verify_features(spark, films, found.paths).where("not ok").isEmpty()
+    build = found if complete and not rebuild else build_features(spark, base_dir, out_root)
+    status = verify_features(spark, films, build.paths).withColumn("complete_before", F.lit(complete))
+    tables = Versions(spark, base_dir, out_root)
+    tables.publish("feature-report", [tables.write("feature-report", status)], after=tables.current("feature-report"))
     failed = status.where(~F.col("ok")).count()
     if failed:
         raise RuntimeError(f"feature verification failed for {failed} artifacts")
@@ -248,9 +268,30 @@ def film_feature_build(spark: SparkSession, base_dir: str, out_root: str | None
 
 
 def feature_verify(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """One status row per stored artifact; the features are built first if none fit the present tables."""
-    build = latest_build(spark, base_dir) or build_features(spark, base_dir, out_root)
-    return verify_features(spark, catalog(spark, base_dir).films, build.paths)
+    """One status row per artifact that the present tables need, as stored; nothing is built."""
+    build = latest_build(spark, base_dir, out_root)
+    status = verify_features(spark, catalog(spark, base_dir).films, build.paths if build else {})
+    tables, maps = Versions(spark, base_dir, out_root), []
+    for name in ["keyword-mood-map", "film-moods"]:
+        version = tables.current(name)
+        rows = version.facts["rows"] if version else 0
+        maps.append((name, version is not None, rows, None, rows > 0))
+    return status.unionByName(spark.createDataFrame(maps, status.schema))
+
+
+def explained_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the variance in keywords, directors and actors that their stored projections keep."""
+    c = catalog(spark, base_dir)
+    build = latest_build(spark, base_dir) or build_features(spark, base_dir)
+    n = c.films.count()
+    families = {
+        "keyword": (FE.keyword_tfidf(c.films, c.film_keywords), "keyword_id", "weight"),
+        "director": (FE.director_incidence(c.films, c.film_crew), "person_id", "value"),
+        "actor": (FE.actor_incidence(c.films, c.film_cast), "person_id", "value")}
+    return reduce(DataFrame.unionByName, (
+        FE.kept_variance(cells, term, value, build.features.select(F.col(f"{name}_vec").alias("vec")), n,
+                         build.widths[f"{name}_vec"]).select(F.lit(name).alias("family"), "*")
+        for name, (cells, term, value) in families.items()))
 
 
 # --- reference SQL (DuckDB) for the exact families ---------------------------------------

@@ -1,9 +1,8 @@
 """The feature store: the aligned feature table, built once and read back.
 
 Ranking and profile jobs need every feature family, including the three SVD
-projections.  ``film_features`` builds and writes the set the first time it is
-asked for under one session and catalog folder, then serves the written copy until a
-table changes.
+projections.  ``film_features`` builds and stores the set the first time it is
+asked for, then serves the stored copy, in later runs too, until a table changes.
 """
 
 from __future__ import annotations
@@ -12,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as FE
 from ..operators import moods as MO
-from .common import Catalog, catalog, inputs_key, output_dir, write_parquet
-
-_BUILT: dict[tuple, tuple[str, dict[str, int]]] = {}
+from ..sources.versions import Versions
+from .common import Catalog, catalog, inputs_key
 
 
 def exact_features(c: Catalog) -> DataFrame:
@@ -43,17 +41,14 @@ def film_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[s
     from .features import FEATURE_TABLES, build_features, latest_build
 
     key = inputs_key(spark, base_dir, [*FEATURE_TABLES, "keywords", "keyword_labels"])
-    if key not in _BUILT:
+    tables = Versions(spark, base_dir)
+    found = tables.current("serving-features")
+    if found is None or found.facts["inputs"] != key:
         build = latest_build(spark, base_dir) or build_features(spark, base_dir)
         c = catalog(spark, base_dir)
         genre = MO.genre_mood_signal(c.films, c.film_genres, c.genres)
         keyword = MO.keyword_mood_signal(c.films, c.film_keywords, c.keywords,
                                          MO.keyword_label_weights(c.keyword_labels))
-        moods = MO.film_mood_scores(genre, keyword)
-        path = output_dir(spark, "serving-features")
-        write_parquet(build.features.join(moods, "film_id", "left"), path)
-        widths = dict(build.widths)
-        widths.update(exact_widths(c))
-        _BUILT[key] = (path, widths)
-    path, widths = _BUILT[key]
-    return spark.read.parquet(path), dict(widths)
+        path = tables.write("serving-features", build.features.join(MO.film_mood_scores(genre, keyword), "film_id", "left"))
+        found = tables.publish("serving-features", [path], {"inputs": key, "widths": build.widths | exact_widths(c)}, after=found)
+    return tables.read(found)[0], found.facts["widths"]

@@ -37,12 +37,13 @@ def _check(fit, m, r_ids, k):
     assert np.allclose(p @ p.T, ref, atol=1e-6)
 
 
+@pytest.mark.parametrize("exact_side", [0, 3000])
 @pytest.mark.parametrize("folder,k", [("sf0.001", 200), ("sf0.001", 5), ("sf0.01", 50)])
-def test_keyword_tfidf_svd_matches_numpy(spark, folder, k):
+def test_keyword_tfidf_svd_matches_numpy(spark, folder, k, exact_side):
     c = catalog(spark, data_dir(folder))
     tfidf = FE.keyword_tfidf(c.films, c.film_keywords)
     m, r_ids = _dense(tfidf, "film_id", "keyword_id", "weight")
-    fit = truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=k)
+    fit = truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=k, exact_side=exact_side)
     if k >= min(m.shape):
         _check(fit, m, r_ids, k)
     else:
@@ -57,17 +58,28 @@ def _close(fit, m, k):
     assert np.abs(got - s).max() <= 1e-3 * s[0] and (got <= s * (1 + 1e-9)).all()
 
 
-def test_two_hundred_values_of_a_matrix_of_high_rank(spark):
+@pytest.mark.parametrize("exact_side", [0, 3000])
+def test_two_hundred_values_of_a_matrix_of_high_rank(spark, exact_side):
     c = catalog(spark, data_dir("sf0.1"))
     tfidf = FE.keyword_tfidf(c.films, c.film_keywords)
     m, _ = _dense(tfidf, "film_id", "keyword_id", "weight")[:2]
     assert min(m.shape) > 1000
-    _close(truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=200), m, 200)
+    _close(truncated_svd(tfidf, "film_id", "keyword_id", "weight", k=200, exact_side=exact_side), m, 200)
 
 
-def test_director_incidence_svd_matches_numpy_with_repeated_credits(spark):
+@pytest.mark.parametrize("exact_side", [0, 3000])
+def test_director_incidence_svd_matches_numpy_with_repeated_credits(spark, exact_side):
     c = catalog(spark, data_dir("odd"))
     inc = FE.director_incidence(c.films, c.film_crew)
     m, r_ids = _dense(inc, "film_id", "person_id", "value")
-    fit = truncated_svd(inc, "film_id", "person_id", "value", k=200)
+    fit = truncated_svd(inc, "film_id", "person_id", "value", k=200, exact_side=exact_side)
     _check(fit, m, r_ids, 200)
+
+
+def test_more_columns_than_rows_and_no_rows(spark):
+    rng = np.random.default_rng(4)
+    cells = [(i, 100 + j, float(rng.normal())) for i in range(12) for j in range(60) if rng.random() < .3]
+    df = spark.createDataFrame(cells, "a long, b long, v double")
+    m, ids = _dense(df, "a", "b", "v")
+    _check(truncated_svd(df, "a", "b", "v", k=20), m, ids, 20)
+    assert truncated_svd(df.limit(0), "a", "b", "v").k == 0
