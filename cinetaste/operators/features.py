@@ -234,7 +234,7 @@ def kept_variance(cells: DataFrame, term: str, value: str, vectors: DataFrame, n
     columns = cells.groupBy(term).agg(F.sum(value).alias("s"), F.sum(F.col(value) * F.col(value)).alias("q"))
     whole = columns.agg(F.count("*").alias("terms"), F.sum(F.col("q") / n - (F.col("s") / n) ** 2).alias("all"))
     # A group key, because the vector sum of no rows at all is an error.
-    sums = vectors.where(F.size("vec") > 0).groupBy(F.lit(0)).agg(array_sum_agg(F.col("vec")).alias("s"), F.sum(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)).alias("q"))
+    sums = vectors.where(F.size("vec") > 0).groupBy(F.lit("all")).agg(array_sum_agg(F.col("vec")).alias("s"), F.sum(F.aggregate("vec", F.lit(0.0), lambda a, x: a + x * x)).alias("q"))
     kept = sums.select((F.col("q") / n - F.aggregate("s", F.lit(0.0), lambda a, x: a + (x / n) ** 2)).alias("kept"))
     # One row on the left, at most one on the right.
     return whole.join(kept, F.lit(True), "left").select(
