@@ -3,8 +3,7 @@
 Filters are plain predicates and semi joins over the catalog, so Catalyst pushes
 them into the scans.  Per-user pools never cross users with the catalog: the
 scanned list is the top 200 films of one global sort (a bounded top-k), shipped
-to every user as a literal, and trimmed per user with ``row_number() <= n``
-(planned as a ``WindowGroupLimit``).
+to every user as a literal and filtered there by the few of them that the user has seen.
 """
 
 from __future__ import annotations
@@ -167,38 +166,36 @@ def seen_films(ratings: DataFrame, dismissed: DataFrame, watch_state: DataFrame)
             .distinct())
 
 
-def _per_user_scan(users: DataFrame, scanned: list[tuple[int, int]]) -> DataFrame:
-    lit = F.array(*[F.struct(F.lit(p).alias("place"), F.lit(f).cast("long").alias("film_id"))
-                    for p, f in scanned]) if scanned else F.array().cast("array<struct<place:int,film_id:bigint>>")
-    return users.select("user_id", F.explode(lit).alias("_s")).select(
-        "user_id", F.col("_s.place").alias("place"), F.col("_s.film_id").alias("film_id"))
+def unseen(users: DataFrame, films: DataFrame, seen: DataFrame, scanned: list[tuple[int, int]],
+           most: int) -> DataFrame:
+    """Per user, the first ``most`` postered films of a scanned list that the user has not seen.
+
+    The history is cut down to the scanned films before it is grouped, so a user brings at most that
+    many ids, and the list is filtered inside the user's one row. Returns ``place``, the film's place
+    in the scanned list, and ``position`` among the user's films, both from 1.
+    """
+    ids = [f for _, f in scanned]
+    shown = {r["film_id"] for r in postered(films).where(F.col("film_id").isin(ids)).select("film_id").collect()}
+    listed = F.array(*[F.struct(F.lit(p).alias("place"), F.lit(f).cast("long").alias("film_id"))
+                       for p, f in scanned if f in shown]).cast("array<struct<place:int,film_id:bigint>>")
+    mine = seen.where(F.col("film_id").isin(ids)).groupBy("user_id").agg(F.collect_set("film_id").alias("_seen"))
+    rest = F.filter(listed, lambda s: ~F.array_contains(F.coalesce("_seen", F.array().cast("array<bigint>")), s["film_id"]))
+    return users.select("user_id").join(mine, "user_id", "left").select(
+        "user_id", F.posexplode(F.slice(rest, 1, most)).alias("_at", "_s")).select(
+        "user_id", "_s.film_id", (F.col("_at") + 1).alias("position"), "_s.place")
 
 
 def candidate_pool(users: DataFrame, films: DataFrame, seen: DataFrame, pages: int = 1,
                    scanned: list[tuple[int, int]] | None = None) -> DataFrame:
     """Per user, the first ``pages * 20`` unseen, postered films of the scanned list."""
-    scanned = scanned if scanned is not None else scan_list(films)
-    ids = [f for _, f in scanned]
-    # Postered films of the scanned list: at most len(scanned) rows.
-    ok = postered(films).where(F.col("film_id").isin(ids)).select("film_id")
-    rows = (_per_user_scan(users, scanned)
-            .join(F.broadcast(ok), "film_id", "left_semi")
-            .join(seen, ["user_id", "film_id"], "left_anti"))
-    w = Window.partitionBy("user_id").orderBy("place")
-    return (rows.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= pages * K.PAGE_SIZE)
-            .select("user_id", "film_id", F.col("position").cast("int"), "place"))
+    return unseen(users, films, seen, scanned if scanned is not None else scan_list(films), pages * K.PAGE_SIZE)
 
 
 def fallback_candidates(users_without: DataFrame, films: DataFrame, seen: DataFrame,
                         n: int = K.PAGE_SIZE) -> DataFrame:
     """The ``n`` most popular well-voted films minus seen and posterless, no refill."""
-    top = scan_list(films, n=n)
-    ok = postered(films).where(F.col("film_id").isin([f for _, f in top])).select("film_id")
-    return (_per_user_scan(users_without, top)
-            .join(F.broadcast(ok), "film_id", "left_semi")
-            .join(seen, ["user_id", "film_id"], "left_anti")
-            .select("user_id", "film_id", F.col("place").cast("int").alias("position")))
+    return unseen(users_without, films, seen, scan_list(films, n=n), n).select(
+        "user_id", "film_id", F.col("place").alias("position"))
 
 
 # --- search --------------------------------------------------------------------------------

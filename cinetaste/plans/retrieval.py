@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ..operators import details as DT
 from ..operators import retrieval as RT
 from ..operators import state as ST
+from ..sources.versions import Versions
 from .common import catalog
 from .details import LATEST_CTE
 from .profiles import STATE_CTE, state_of
+from .state import CURRENT_RATINGS_SQL
 
 
 def filter_genres_all(spark: SparkSession, base_dir: str, genre_names=("Noir", "Suspense")) -> DataFrame:
@@ -69,6 +71,23 @@ def fallback_candidates(spark: SparkSession, base_dir: str, pages: int = 1) -> D
     return RT.fallback_candidates(empty, c.films, seen)
 
 
+def cold_start_films(spark: SparkSession, base_dir: str, pages: int = 1, out_root: str | None = None) -> DataFrame:
+    """Popular films in popularity order for users who have rated nothing, minus those they dismissed or list.
+
+    The list for visitors without any event, who have no films to leave out, is stored as ``popular-films``.
+    """
+    c = catalog(spark, base_dir)
+    s = state_of(c)
+    scanned = RT.scan_list(c.films)
+    visitor = spark.range(1).select(F.col("id").alias("user_id"))
+    seen = RT.seen_films(s.ratings, s.dismissed, s.watch_state)
+    popular = RT.candidate_pool(visitor, c.films, seen.limit(0), pages, scanned).select("film_id", "position")
+    tables = Versions(spark, base_dir, out_root)
+    tables.publish("popular-films", [tables.write("popular-films", popular)], after=tables.current("popular-films"))
+    unrated = s.active_users.join(s.ratings.select("user_id"), "user_id", "left_anti")
+    return RT.candidate_pool(unrated, c.films, seen, pages, scanned).select("user_id", "film_id", "position")
+
+
 def search_titles(spark: SparkSession, base_dir: str, query: str = "ka", page: int = 1) -> DataFrame:
     return RT.search_titles(catalog(spark, base_dir).films, query, page)
 
@@ -140,6 +159,10 @@ select user_id, film_id, position::int as position from (
   select *, row_number() over (partition by user_id order by place) as position from cand) where position <= 20
 """
 
+COLD_START_FILMS_SQL = f"""
+select * from ({CANDIDATE_POOL_SQL}) where user_id not in (select user_id from ({CURRENT_RATINGS_SQL}))
+"""
+
 FALLBACK_CANDIDATES_SQL = "with " + STATE_CTE + """,
 scan as (select film_id, row_number() over (order by popularity desc nulls last, film_id) as place
          from films where vote_count >= 50 order by place limit 200),
