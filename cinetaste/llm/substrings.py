@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,7 +95,7 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts = rows.select("key", "id", F.col("text").cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [np.unique(representatives(word_hashes(x.as_py() or b""), window, run)) for x in batch["text"]]
             ids = np.repeat(batch["id"].to_numpy(), [len(x) for x in found])
             yield pa.RecordBatch.from_arrays(
@@ -134,7 +135,7 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     joined = changed.unionByName(same)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for text, starts in zip(batch["text"], batch["starts"]):
                 text, gone = text.as_py(), 0
@@ -150,6 +151,17 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     return joined.mapInArrow(cut, f"row {kind}, n_words long, n_removed long, clean_text string")
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of up to ``most`` bytes of text, or one row, so that results stay small in memory."""
+    for batch in batches:
+        ends, first = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)), 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _without(text: str, gone: list[tuple[int, int]]) -> tuple[str, int]:
     """``text`` without the words of some factors, and how many words that took."""
     ends = [m.end() for m in WORD_AND_BLANKS.finditer(text)]

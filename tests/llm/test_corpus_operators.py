@@ -372,3 +372,12 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert {r.doc_id for r in pieces} == {4, 7, 8, 11}
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table.limit(0), "").count() == 0
+
+
+def test_slices_hold_every_row_once():
+    import pyarrow as pa
+
+    texts = ["a" * 10, None, "b" * 50, "", "c", "d" * 9, "e" * 12]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    parts = [p["text"].to_pylist() for p in substrings.slices(iter([batch, batch.slice(0, 0)]), most=20)]
+    assert sum(parts, []) == texts and all(len(p) == 1 or sum(len(t or "") for t in p) <= 20 for p in parts)
