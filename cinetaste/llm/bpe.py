@@ -1,10 +1,9 @@
-"""BPE encoding through a table of distinct words, and decoding through a table of pieces.
+"""BPE encoding through a table of frequent words, and decoding through a table of pieces.
 
-Spark splits all texts into words and encodes each distinct word once, into a table on shared
-storage. The ids come back to the texts by position. As long as the table is small enough for a
-worker's memory, tasks look words up in it and no text is shuffled; a word that occurs only once
-in all texts is then left out of the table and encoded where it stands. Beyond that size the
-occurrences of words are joined with the table.
+Spark splits all texts into words, counts them, and encodes each frequent one once, into a table on
+shared storage. Tasks look words up in it and put their ids together by position, so no text is
+shuffled. The table has a fixed size, however many texts there are; words that it lacks are encoded
+where they stand.
 """
 
 from __future__ import annotations
@@ -27,22 +26,24 @@ from .tokens import IDS, Known, encoder, joined_ids, load, words
 
 
 def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                max_lookup_words: int = 12_000_000) -> DataFrame:
+                most_words: int = 1_000_000) -> DataFrame:
     """``id, ids`` of every row; ids are little-endian unsigned 32-bit numbers, end to end.
 
     * null and empty texts have no ids; null and repeated ids are treated like others;
     * an empty table gives an empty result.
 
-    Up to ``max_lookup_words`` distinct words, about 25 bytes each, tasks hold the word table in
-    memory; above, it is joined by word.
+    The table holds up to ``most_words`` words, those with the most occurrences; a task needs about
+    50 bytes of memory for each.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    table = shared_folder(spark, "words")
-    _word_table(rows, tokenizer, 2).write.option("compression", "zstd").parquet(table)
-    size = spark.read.parquet(table).agg(F.count("*").alias("n"), F.count_distinct("hash").alias("hashes")).first()
-    if size["n"] > max_lookup_words or size["n"] > size["hashes"]:
-        return _joined(rows, written(_word_table(rows, tokenizer, 1), "words"))
+    counted = written(rows.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1"), "word-counts")
+    least, total = 2, 0
+    for r in counted.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
+        total += r["n"]
+        if total > most_words:
+            least = r["count"] + 1
+            break
+    table = _word_table(counted.where(F.col("count") >= least), tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, recent = _lookup(table, tokenizer), Known(300_000)
@@ -53,44 +54,40 @@ def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
     return rows.mapInArrow(encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")
 
 
-def _word_table(rows: DataFrame, tokenizer: str, least: int) -> DataFrame:
-    """``word, hash, ids`` of every distinct word that occurs ``least`` times or more."""
-    distinct = rows.select(F.explode("words").alias("word")).groupBy("word").count().where(
-        F.col("count") >= least).select("word", F.xxhash64("word").alias("hash"))
+def _word_table(frequent: DataFrame, tokenizer: str) -> str:
+    """The folder of a table with ``word, hash, ids`` of every given word."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(tokenizer)
         for batch in batches:
             ids = pa.array(ids_of(batch["word"].to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["hash"], ids], ["word", "hash", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(_hashes(batch["word"].to_pylist())), ids], ["word", "hash", "ids"])
 
-    return distinct.mapInArrow(encode, "word string, hash long, ids binary")
+    path = shared_folder(frequent.sparkSession, "words")
+    frequent.select("word").mapInArrow(encode, "word string, hash long, ids binary").write.option("compression", "zstd").parquet(path)
+    return path
+
+
+def _hashes(words: list[str]) -> np.ndarray:
+    digest = xxhash.xxh64_intdigest
+    return np.fromiter((digest(w.encode()) for w in words), np.uint64, len(words)).view(np.int64)
 
 
 @lru_cache(maxsize=1)
 def _lookup(table: str, tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     """Looks words up in the table, read once per worker, and encodes those that it lacks."""
     fs, path = folder(table)
-    found = pq.read_table(path, columns=["hash", "ids"], filesystem=fs)
-    hashes = found["hash"].to_numpy()
-    order = np.argsort(hashes).astype(np.int32)
-    hashes = hashes[order]
-    size = pc.binary_length(found["ids"]).to_numpy()
-    ends = np.cumsum(size)
-    data = b"".join(bytes(memoryview(c.buffers()[2] or b"")[o[0]:o[-1]]) for c in found["ids"].chunks
-                    if len(o := np.frombuffer(c.buffers()[1], np.int32)[c.offset:c.offset + len(c) + 1]))
-    starts = (ends - size)[order]
-    ends = ends[order]
-    del found, order, size
-    pa.default_memory_pool().release_unused()
+    found = pq.read_table(path, filesystem=fs).combine_chunks().sort_by("hash").combine_chunks()
+    hashes, known, coded = found["hash"].to_numpy(), found["word"], found["ids"]
     encode = encoder(tokenizer)
 
     def of(new: list[str]) -> list[bytes]:
-        digest = xxhash.xxh64_intdigest
-        own = np.fromiter((digest(w.encode(), 42) for w in new), np.uint64, len(new)).view(np.int64)
-        at = np.minimum(np.searchsorted(hashes, own), max(0, len(hashes) - 1))
-        there = hashes[at] == own if len(hashes) else np.zeros(len(new), bool)
-        ids = [data[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())] if len(hashes) else [b""] * len(new)
+        if not len(hashes) or not new:
+            return encode(new)
+        at = pa.array(np.minimum(np.searchsorted(hashes, _hashes(new)), len(hashes) - 1))
+        # Words are compared too: another word with the same hash is encoded like an unknown one.
+        there = pc.equal(known.take(at), pa.array(new, pa.string())).to_numpy()
+        ids = coded.take(at).to_pylist()
         lacking = np.flatnonzero(~there).tolist()
         for i, found_ids in zip(lacking, encode([new[i] for i in lacking])):
             ids[i] = found_ids
@@ -99,16 +96,6 @@ def _lookup(table: str, tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     return of
 
 
-def _joined(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The same by a join: every occurrence meets its word, and each row's ids return in order."""
-    placed = rows.withColumn("key", F.struct(F.monotonically_increasing_id(), "id")).select(
-        "key", F.posexplode("words").alias("at", "word"))
-    found = placed.join(known.select("word", "ids"), "word").groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("parts"))
-    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
-    return found.select(F.col("key.id").alias("id"), ids.alias("ids"))
-
-
 @lru_cache(maxsize=1)
 def pieces(tokenizer: str) -> list[bytes]:
     """The bytes that each id stands for; as long as the vocabulary."""

@@ -123,17 +123,17 @@ def test_words_encode_like_whole_texts(spark):
             assert own.tolist() == whole.encode(texts[i], add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("largest_lookup", [10**6, 0])
-def test_bpe_round_trip_by_lookup_and_by_join(docs, nothing, largest_lookup):
+@pytest.mark.parametrize("most_words", [0, 5, 1_000_000])
+def test_bpe_round_trip_with_tables_of_any_size(docs, nothing, most_words):
     path = tokenizer("byte_bpe_50k.json")
     whole = tokens.load(path)
-    coded = bpe.bpe_encoded(docs, path, max_lookup_words=largest_lookup)
+    coded = bpe.bpe_encoded(docs, path, most_words=most_words)
     found = coded.select("id", "ids", bpe.bpe_decoded(F.col("ids"), path).alias("text"), bpe.digest_of_ids(F.col("ids")).alias("d"))
     own = sorted((str(r.id), np.frombuffer(r.ids, tokens.IDS).tolist(), r.text, r.d) for r in found.collect())
     ids = [whole.encode(t or "", add_special_tokens=False).ids for _, t, *_ in ROWS]
     assert own == sorted((str(r[0]), x, r[1] or "", hashlib.sha256(",".join(map(str, x)).encode()).hexdigest())
                          for r, x in zip(ROWS, ids))
-    assert bpe.bpe_encoded(nothing, path, max_lookup_words=largest_lookup).count() == 0
+    assert bpe.bpe_encoded(nothing, path, most_words=most_words).count() == 0
 
 
 def test_packing_covers_every_token_once(docs, nothing):
@@ -381,3 +381,15 @@ def test_slices_hold_every_row_once():
     batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
     parts = [p["text"].to_pylist() for p in substrings.slices(iter([batch, batch.slice(0, 0)]), most=20)]
     assert sum(parts, []) == texts and all(len(p) == 1 or sum(len(t or "") for t in p) <= 20 for p in parts)
+
+
+def test_a_word_with_the_hash_of_another_is_encoded_itself(spark, tmp_path, monkeypatch):
+    path = tokenizer("byte_bpe_50k.json")
+    monkeypatch.setattr(bpe, "_hashes", lambda words: np.zeros(len(words), np.int64))
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    encode = tokens.encoder(path)
+    words = [" one", " two"]
+    pq.write_table(pa.table({"word": words, "hash": [0, 0], "ids": encode(words)}), tmp_path / "t.parquet")
+    assert bpe._lookup(str(tmp_path), path)([" two", " three", " one"]) == encode([" two", " three", " one"])
