@@ -48,8 +48,10 @@ def bpe_encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, recent = _lookup(table, tokenizer), Known(300_000)
         for batch in batches:
-            ids = pa.array([x.tobytes() for x in joined_ids(batch["words"], ids_of, recent)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], ids], ["id", "ids"])
+            # Results leave in small parts, so that a task never holds those of a whole batch.
+            for part in (batch.slice(a, 1000) for a in range(0, len(batch), 1000)):
+                ids = pa.array([x.tobytes() for x in joined_ids(part["words"], ids_of, recent)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part["id"], ids], ["id", "ids"])
 
     return rows.mapInArrow(encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")
 
@@ -79,6 +81,7 @@ def _lookup(table: str, tokenizer: str) -> Callable[[list[str]], list[bytes]]:
     fs, path = folder(table)
     found = pq.read_table(path, filesystem=fs).combine_chunks().sort_by("hash").combine_chunks()
     hashes, known, coded = found["hash"].to_numpy(), found["word"], found["ids"]
+    pa.default_memory_pool().release_unused()
     encode = encoder(tokenizer)
 
     def of(new: list[str]) -> list[bytes]:
