@@ -108,12 +108,13 @@ def best_trailer(docs: DataFrame) -> DataFrame:
 
 
 def _iso_ok(s: Column) -> Column:
-    return F.try_to_timestamp(s).isNotNull() & (s != "")
+    """Whether the text begins with a whole date and parses as a timestamp; a time alone does not."""
+    return s.rlike(r"^\d{4}-\d{2}-\d{2}") & F.try_to_timestamp(s).isNotNull()
 
 
 def _fmt(s: Column) -> Column:
     """Full month name, unpadded day, year, from the date written in the string."""
-    return F.date_format(F.to_date(F.substring(s, 1, 10)), "MMMM d, yyyy")
+    return F.date_format(F.try_to_timestamp(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")), "MMMM d, yyyy")
 
 
 def regional_release_date(docs: DataFrame, country: str = "CH") -> DataFrame:
@@ -202,3 +203,25 @@ def backfill_candidates(ratings: DataFrame, docs: DataFrame, films: DataFrame,
     return rated.join(has_doc, "film_id", "left").join(in_cat, "film_id", "left").select(
         "film_id", F.coalesce("filled", F.lit(False)).alias("filled"),
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
+
+
+def watchlist_page(listing: DataFrame, docs: DataFrame, countries: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Every listed film with the offers in its user's country, the watch link, runtime and trailer.
+
+    The country's entry is picked out of the document's map by key, so other countries' offers are never
+    unpacked. ``provider_ids`` is empty without an offer; films without a document keep their row.
+    """
+    trailers = best_trailer(docs).select("film_id", F.col("key").alias("trailer_key"))
+    films = docs.select("film_id", runtime_text(F.col("runtime")).alias("runtime_text"), "watch_providers").join(
+        trailers, "film_id", "left")
+    # As many ids as there are providers at most.
+    own = subscriptions.groupBy("user_id").agg(F.collect_set("provider_id").alias("own"))
+    offer = F.try_element_at("watch_providers", "country")
+    ids = F.array_sort(F.array_distinct(F.filter(F.transform(offer["flatrate"], lambda p: p["provider_id"]), lambda i: i.isNotNull())))
+    rows = (listing.select("user_id", "film_id", "position").join(countries.select("user_id", "country"), "user_id", "left")
+            .join(own, "user_id", "left").join(films, "film_id", "left"))
+    return rows.select(
+        "user_id", "film_id", "position", "runtime_text", "trailer_key", offer["link"].alias("link"),
+        F.coalesce(ids, F.array().cast("array<int>")).alias("provider_ids"), "own").select(
+        "user_id", "film_id", "position", "runtime_text", "trailer_key", "link", "provider_ids",
+        F.coalesce(F.arrays_overlap("own", "provider_ids"), F.lit(False)).alias("subscribed"))

@@ -68,6 +68,14 @@ def film_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return DT.film_cards(latest(spark, base_dir))
 
 
+def watchlist_page_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The watchlist page of every user: offers in the user's country, watch link, runtime and trailer."""
+    c = catalog(spark, base_dir)
+    eff = ST.effects(c.user_actions)
+    countries = ST.resolve_locales(ST.active_users(eff), ST.current_preferences(eff), c.locales)
+    return DT.watchlist_page(ST.current_watchlist(eff, c.films), latest(spark, base_dir), countries, ST.current_subscriptions(eff))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 LATEST_CTE = """

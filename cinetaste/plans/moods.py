@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import diagnostics as DG
 from ..operators import moods as MO
+from ..operators import state as ST
 from .common import catalog
 
 
@@ -65,6 +66,12 @@ def mood_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return DG.mood_correlation(film_mood_scores(spark, base_dir))
 
 
+def mood_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted moods of films against the moods that users tagged them with."""
+    c = catalog(spark, base_dir)
+    return DG.mood_validation(film_mood_scores_of(c), ST.current_mood_reactions(ST.effects(c.user_actions)))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 _MOODS = ["happy", "interested", "surprised", "sad", "disgusted", "afraid", "angry"]
@@ -181,3 +188,23 @@ select a.mood as mood_a, b.mood as mood_b,
 from names a cross join names b left join (select mood_vec as v from nz) on true
 group by a.mood, a.slot, b.mood, b.slot
 """
+
+
+def _mood_validation_sql() -> str:
+    from .state import CURRENT_MOOD_REACTIONS_SQL
+
+    return f"""
+with mr as ({CURRENT_MOOD_REACTIONS_SQL}), fm as ({FILM_MOOD_SCORES_SQL}),
+names as (select unnest({_NAMES}) as mood, unnest(range(1, 8)) as slot),
+t as (select * from mr where mood in (select mood from names) and film_id in (select film_id from films)),
+a as (select film_id, count(*) as n from t group by 1),
+c as (select names.mood, a.film_id, count(t.film_id) as named, count(t.film_id) / any_value(a.n) as share
+      from names cross join a left join t on t.film_id = a.film_id and t.mood = names.mood group by 1, 2),
+j as (select c.*, fm.mood_vec[names.slot] as score from c join names using (mood) join fm using (film_id))
+select names.mood, count(j.film_id) as films, coalesce(sum(j.named), 0)::bigint as tags,
+       case when min(share) < max(share) and min(score) < max(score) then corr(share, score) end as r
+from names left join j using (mood) group by 1
+"""
+
+
+MOOD_VALIDATION_SQL = _mood_validation_sql()
