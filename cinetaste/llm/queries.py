@@ -19,7 +19,7 @@ from .quality_rules import BLANK_RUN, BLANKS, quality_rules
 from .simhash import near_duplicates
 from .substrings import without_copied_passages
 from .syncmers import edit_resistance
-from .tables import shared_folder
+from .tables import shared_folder, written
 from .toxicity import held_out, toxicity
 from .warc import read_warc, write_warc
 
@@ -108,7 +108,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every text encoded and decoded again, with digests of the ids and of the decoded text."""
     tokenizer = _tokenizer("byte_bpe_50k.json")
-    coded = bpe_encoded(_table(spark, sf_dir, "documents"), tokenizer)
+    # Stored in between, so that no task holds what encoding and decoding need at the same time.
+    coded = written(bpe_encoded(_table(spark, sf_dir, "documents"), tokenizer), "ids")
     return coded.select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         digest_of_ids(F.col("ids")).alias("ids_sha256"),

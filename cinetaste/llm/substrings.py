@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import written
+from .tokens import forget
 
 WORD_AND_BLANKS = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -95,6 +96,7 @@ def without_copied_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts = rows.select("key", "id", F.col("text").cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in slices(batches):
             found = [np.unique(representatives(word_hashes(x.as_py() or b""), window, run)) for x in batch["text"]]
             ids = np.repeat(batch["id"].to_numpy(), [len(x) for x in found])

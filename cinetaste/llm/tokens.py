@@ -76,6 +76,12 @@ def remembered(path: str) -> tuple[Callable[[list[str]], list[bytes]], Known]:
     return encoder(path), Known()
 
 
+def forget() -> None:
+    """Let go of tokenizer and words that earlier tasks left in a worker which now does other work."""
+    remembered.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def joined_ids(column: pa.ListArray, ids_of: Callable[[list[str]], list[bytes]], known: Known,
                slice_words: int = 700_000) -> Iterator[np.ndarray]:
     """The ids of every row of ``column``, a list of words per row.
