@@ -1,11 +1,13 @@
-"""Near-duplicate groups from SimHash fingerprints and multi-index hashing.
-
-A fingerprint is cut into segments. For each segment the small Hamming ball around its value is
-enumerated, and a table holds the fingerprint under each of these values together with its
-untouched segments. Two fingerprints that differ in at most twice the ball's radius meet under a
-common entry. Entries are walked in order, each fingerprint is linked to the one before it, and
-the whole distance is verified. So a group of n copies costs a number of links in proportion
-to n, never all its pairs, and no link is lost.
+"""Near-duplicate groups from SimHash fingerprints and Hamming balls.
+
+The small Hamming ball around each whole fingerprint is enumerated, and a table holds the
+fingerprint under each of these values. Two fingerprints that differ in at most twice the ball's
+radius meet under a common entry. Entries are walked in order, each fingerprint is linked to the
+one before it, and the whole distance is verified. So a group of n copies costs a number of links
+in proportion to n, never all its pairs, and no link is lost.
+
+One table per segment of the fingerprint would need fewer entries, but all fingerprints that
+share a segment meet there: a large group of near-copies would have to be compared pair by pair.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def fingerprint(text: Column, shingle: int = 3, seed: int = 42) -> Column:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle: int = 3, max_distance: int = 2, segments: int = 4) -> DataFrame:
+                    shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
 
     Returns one row per input row: ``id, text_hash, fingerprint, component_id, first``.
@@ -72,7 +74,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"))
     rows = written(docs.select(key.alias("key"), fingerprint(F.col(text_col), shingle).alias("fp")), "fingerprints")
     prints = written(rows.groupBy("fp").agg(F.min("key").alias("first")), "distinct-fingerprints")
-    groups = connected_components(close_pairs(prints, max_distance, segments))
+    groups = connected_components(close_pairs(prints, max_distance))
     marked = prints.join(groups, prints["fp"] == groups["node"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("root"))
     best = marked.groupBy("root").agg(F.min("first").alias("best"))
@@ -92,9 +94,9 @@ def first_of_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.join(first, ["a", "b"], "left_semi").dropDuplicates(["a", "b"]).select("row.*")
 
 
-def close_pairs(prints: DataFrame, max_distance: int, segments: int) -> DataFrame:
+def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``u, v`` that connect all distinct fingerprints ``fp`` within ``max_distance`` bits."""
-    balls = F.array(*[F.lit(_signed(m)).cast("long") for m in _flips(max_distance // 2, segments)])
+    balls = F.array(*[F.lit(_signed(m)).cast("long") for m in _flips(max_distance // 2)])
     entries = prints.select("fp", F.explode(F.transform(balls, lambda m: F.col("fp").bitwiseXOR(m))).alias("entry"))
     before = F.lag("fp").over(Window.partitionBy("entry").orderBy("fp"))
     pairs = entries.select("fp", before.alias("before")).where("before is not null")
@@ -102,10 +104,9 @@ def close_pairs(prints: DataFrame, max_distance: int, segments: int) -> DataFram
         F.col("fp").alias("u"), F.col("before").alias("v"))
 
 
-def _flips(radius: int, segments: int) -> list[int]:
-    """Masks of every way to flip at most ``radius`` bits, the flips shared out over the segments."""
-    width = 64 // segments
-    bits = [1 << (s * width + b) for s in range(segments) for b in range(width)]
+def _flips(radius: int) -> list[int]:
+    """Masks of every way to flip at most ``radius`` of 64 bits."""
+    bits = [1 << b for b in range(64)]
     return [0, *(sum(c) for n in range(1, radius + 1) for c in combinations(bits, n))]
 
 

@@ -105,7 +105,7 @@ def test_one_row_stays_of_each_group(docs):
 
 def test_chains_of_near_fingerprints_are_one_component(spark):
     chain = [((1 << n) - 1,) for n in range(0, 61, 2)] + [((1 << 63) - 1 - (0b10101 << 30),)]
-    links = simhash.close_pairs(spark.createDataFrame(chain, "fp long"), 2, 4)
+    links = simhash.close_pairs(spark.createDataFrame(chain, "fp long"), 2)
     from cinetaste.llm.tables import connected_components
 
     found = connected_components(links).collect()
