@@ -228,16 +228,16 @@ def _out(df: DataFrame, names: list[str]) -> DataFrame:
 MAX_REFERENCE_ROWS = 200_000
 
 
-def reference_rows(train: DataFrame) -> list:
-    """The labelled reference set shipped to every task for exact neighbour search.
+def reference_rows(train: DataFrame, *more: str) -> list:
+    """The labelled rows, with the columns ``more``, for work that needs all of them at once.
 
     Hand labels are bounded by human labelling; the count is checked before the
     rows leave the executors, so an unexpectedly large set fails loudly.
     """
     n = train.count()
     if n > MAX_REFERENCE_ROWS:
-        raise ValueError(f"{n} labelled rows exceed the exact-neighbour reference limit {MAX_REFERENCE_ROWS}")
-    return train.select("embedding", "label").collect()
+        raise ValueError(f"{n} labelled rows exceed the limit of {MAX_REFERENCE_ROWS}")
+    return train.select("embedding", "label", *more).collect()
 
 
 def nearest(queries: np.ndarray, x: np.ndarray, k: int, block: int = 1024) -> np.ndarray:
@@ -317,6 +317,47 @@ def fit_mlp(train: DataFrame, names: list[str], seed: int = 42) -> Fitted:
     return Fitted("mlp", names, lambda df: _ml_predict(model, names, df))
 
 
+#: Parts of the training rows of which each gets its margins from the others.
+CALIBRATION_FOLDS = 5
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function; arguments beyond 500 count as 500."""
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -500, 500)))
+
+
+def fit_sigmoid(margin: np.ndarray, is_class: np.ndarray, rounds: int = 100) -> tuple[float, float]:
+    """Slope and shift for which ``sigmoid(slope * margin + shift)`` is the likeliest probability of the class.
+
+    Targets are drawn slightly in from 0 and 1, by the number of rows, so that margins which
+    separate the class perfectly still give a finite slope.  The slope is never negative: margins
+    that run against the class say nothing, and all rows then get its share.
+    """
+    yes = int(is_class.sum())
+    no = len(is_class) - yes
+    target = np.where(is_class, (yes + 1) / (yes + 2), 1 / (no + 2))
+    x = np.column_stack([margin, np.ones(len(margin))])
+
+    def loss(at: np.ndarray) -> float:
+        z = x @ at
+        return float((np.logaddexp(0, z) - target * z).sum())
+
+    found = np.array([0.0, math.log((yes + 1) / (no + 1))])
+    for _ in range(rounds):
+        p = sigmoid(x @ found)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-10 * np.eye(2), x.T @ (p - target))
+        size = 1.0
+        while size > 1e-8 and loss(found - size * step) > loss(found):
+            size /= 2
+        found = found - size * step
+        if np.abs(size * step).max() < 1e-9:
+            break
+    if found[0] < 0:
+        share = target.mean()
+        return 0.0, math.log(share / (1 - share))
+    return float(found[0]), float(found[1])
+
+
 def fit_svm(train: DataFrame, names: list[str], n_features: int = 512, seed: int = 42) -> Fitted:
     """Class-balanced RBF kernel SVM, approximated: least-squares SVM on random Fourier features.
 
@@ -326,7 +367,10 @@ def fit_svm(train: DataFrame, names: list[str], n_features: int = 512, seed: int
     balanced class weight ``n / (classes * n_class)`` per row; all classes share one
     weighted Gram matrix, summed by Spark from one partial per partition, so the
     fit is one pass over the training rows and a small solve on the driver.
-    Probabilities are a softmax of the one-vs-rest margins.
+
+    Probabilities are calibrated (Platt, 1999): the matrices are summed per fold, so that
+    each training row gets margins from the other folds' rows alone.  A sigmoid per class
+    is fitted to those, and the sigmoids of a row are scaled to sum to 1.
     """
     stats = train.select(F.posexplode("embedding").alias("_d", "_x")).agg(
         F.var_pop("_x").alias("var"), F.max("_d").alias("d")).first()
@@ -344,28 +388,41 @@ def fit_svm(train: DataFrame, names: list[str], n_features: int = 512, seed: int
         return np.hstack([z, np.ones((len(z), 1))])
 
     def partial(batches):
-        g = np.zeros((n_features + 1, n_features + 1))
-        r = np.zeros((n_features + 1, n_cls))
+        g = np.zeros((CALIBRATION_FOLDS, n_features + 1, n_features + 1))
+        r = np.zeros((CALIBRATION_FOLDS, n_features + 1, n_cls))
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            z = features_of(np.stack(pdf["embedding"].to_numpy()))
-            wt = pdf["weight"].to_numpy(dtype=float)
-            y = -np.ones((len(z), n_cls))
-            y[np.arange(len(z)), pdf["label"].to_numpy(dtype=int)] = 1.0
-            zw = z * wt[:, None]
-            g += z.T @ zw
-            r += zw.T @ y
-        yield pd.DataFrame({"g": [g.ravel()], "r": [r.ravel()]})
-
-    weighted = _class_weights(train, n_cls).select("embedding", "label", "weight")
-    sums = weighted.mapInPandas(partial, "g array<double>, r array<double>").agg(
-        array_sum_agg(F.col("g")).alias("g"), array_sum_agg(F.col("r")).alias("r")).first()
-    g = np.asarray(sums["g"], dtype=float).reshape(n_features + 1, n_features + 1)
-    r = np.asarray(sums["r"], dtype=float).reshape(n_features + 1, n_cls)
+            for fold, rows in pdf.groupby("fold"):
+                z = features_of(np.stack(rows["embedding"].to_numpy()))
+                wt = rows["weight"].to_numpy(dtype=float)
+                y = -np.ones((len(z), n_cls))
+                y[np.arange(len(z)), rows["label"].to_numpy(dtype=int)] = 1.0
+                zw = z * wt[:, None]
+                g[fold] += z.T @ zw
+                r[fold] += zw.T @ y
+        yield pd.DataFrame({"fold": range(CALIBRATION_FOLDS), "g": [x.ravel() for x in g], "r": [x.ravel() for x in r]})
+
+    # Rows with the same embedding share a fold, so a repeated row never judges itself.
+    fold = F.pmod(F.xxhash64("embedding"), F.lit(CALIBRATION_FOLDS)).cast("int").alias("fold")
+    weighted = _class_weights(train, n_cls).select("embedding", "label", "weight", fold)
+    sums = weighted.mapInPandas(partial, "fold int, g array<double>, r array<double>").groupBy("fold").agg(
+        array_sum_agg(F.col("g")).alias("g"), array_sum_agg(F.col("r")).alias("r")).orderBy("fold").collect()
+    g = np.array([s["g"] for s in sums], dtype=float).reshape(-1, n_features + 1, n_features + 1)
+    r = np.array([s["r"] for s in sums], dtype=float).reshape(-1, n_features + 1, n_cls)
     ridge = np.eye(n_features + 1) * (1.0 / max(train.count(), 1))
     ridge[-1, -1] = 0.0  # the bias is not regularized
-    coef = np.linalg.lstsq(g + ridge, r, rcond=None)[0]
+
+    def solve(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return np.linalg.lstsq(gram + ridge, target, rcond=None)[0]
+
+    coef = solve(g.sum(axis=0), r.sum(axis=0))
+    rows = reference_rows(train.select("embedding", "label", fold), "fold")
+    margins, labels = np.zeros((len(rows), n_cls)), np.array([int(x["label"]) for x in rows])
+    folds = np.array([x["fold"] for x in rows])
+    for f in np.unique(folds):
+        own = np.flatnonzero(folds == f)
+        margins[own] = features_of(np.array([rows[i]["embedding"] for i in own], dtype=float)) @ solve(
+            g.sum(axis=0) - g[f], r.sum(axis=0) - r[f])
+    slope, shift = np.array([fit_sigmoid(margins[:, c], labels == c) for c in range(n_cls)]).T
 
     def predict(df: DataFrame) -> DataFrame:
         schema = T.StructType(df.schema.fields + [
@@ -376,7 +433,7 @@ def fit_svm(train: DataFrame, names: list[str], n_features: int = 512, seed: int
                 if len(pdf) == 0:
                     continue
                 m = features_of(np.stack(pdf["embedding"].to_numpy())) @ coef
-                e = np.exp(m - m.max(axis=1, keepdims=True))
+                e = sigmoid(slope * m + shift)
                 pdf = pdf.copy()
                 pdf["pred_index"] = m.argmax(axis=1).astype(float)
                 pdf["probs"] = list(e / e.sum(axis=1, keepdims=True))
