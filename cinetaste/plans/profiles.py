@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ..operators import profiles as PR
 from ..operators import state as ST
 from ..session import durable
-from .common import Catalog, catalog, output_dir, write_parquet
+from ..sources.versions import Version, Versions
+from .common import Catalog, catalog
 from .state import EFFECTS_CTE
 from .store import exact_features, exact_widths, film_features
 
@@ -94,45 +95,67 @@ def tier_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.tier_weights(s.active_users, s.ratings)
 
 
-def refresh_profiles(spark: SparkSession, base_dir: str, stored: DataFrame, state: UserState,
-                     force: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Recompute profiles only where needed; returns (new profile table, refresh flags).
+def changed_profiles(stored: DataFrame, state: UserState, force: bool = False) -> DataFrame:
+    """``user_id, fingerprint, refreshed`` for every user with a current rating.
 
-    ``stored`` is the existing profile table (``user_id``, ``fingerprint`` and the
-    profile columns).  A user is refreshed when forced, when they have no stored
-    profile, or when their fingerprint changed.  Users without ratings get none.
+    ``stored`` has ``user_id, fingerprint`` of the existing profiles.  A user is refreshed when
+    forced, when they have no stored profile, or when their fingerprint changed.
     """
-    now_fp = PR.profile_fingerprint(state.ratings, state.moods, state.dismissed).join(
+    now = PR.profile_fingerprint(state.ratings, state.moods, state.dismissed).join(
         PR.rating_users(state.ratings), "user_id", "left_semi")
-    flags = now_fp.join(stored.select("user_id", F.col("fingerprint").alias("_old")), "user_id", "left").select(
+    old = stored.select("user_id", F.col("fingerprint").alias("_old"))
+    return now.join(old, "user_id", "left").select(
         "user_id", "fingerprint",
-        (F.lit(bool(force)) | F.col("_old").isNull() | (F.col("_old") != F.col("fingerprint"))).alias("refreshed"),
-    )
-    changed = flags.where("refreshed").select("user_id")
-    fresh = profiles_of(spark, base_dir, state, users=changed).join(
-        flags.select("user_id", "fingerprint"), "user_id")
-    kept = stored.join(flags.where(~F.col("refreshed")).select("user_id"), "user_id", "left_semi")
-    return fresh.unionByName(kept.select(*fresh.columns)), flags
+        (F.lit(bool(force)) | F.col("_old").isNull() | (F.col("_old") != F.col("fingerprint"))).alias("refreshed"))
+
+
+def refresh_profiles(spark: SparkSession, base_dir: str, state: UserState, force: bool = False,
+                     root: str | None = None) -> Version:
+    """Bring the stored profile table of a catalog up to ``state``; returns its current version.
+
+    The table outlives the run.  Only changed users are computed, the others keep their stored
+    rows, and users without ratings leave the table.  Without any change nothing is written.
+    Profiles lie in the space of the film features, so new features refresh every user.
+    """
+    tables = Versions(spark, base_dir, root)
+    film_features(spark, base_dir)
+    space = Versions(spark, base_dir).current("serving-features").folders
+    found = tables.current("profiles")
+    if found is None:
+        prints = PR.profile_fingerprint(state.ratings, state.moods, state.dismissed)
+        table = profiles_of(spark, base_dir, state).join(prints, "user_id")
+    else:
+        stored = tables.read(found)[0]
+        flags = durable(changed_profiles(stored, state, force or found.facts["features"] != space))
+        changed = flags.where("refreshed")
+        gone = stored.join(flags, "user_id", "left_anti")
+        if changed.isEmpty() and gone.isEmpty():
+            return found
+        fresh = profiles_of(spark, base_dir, state, users=changed.select("user_id")).join(
+            changed.select("user_id", "fingerprint"), "user_id")
+        kept = stored.join(flags.where(~F.col("refreshed")), "user_id", "left_semi")
+        table = fresh.unionByName(kept)
+    return tables.publish("profiles", [tables.write("profiles", table)], {"features": space}, after=found)
 
 
 def profile_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-01-01 00:00:00",
                     force: bool = False, out_root: str | None = None) -> DataFrame:
-    """Store profiles as of ``cutoff``, then refresh them against the full log.
+    """Refresh the stored profiles against the full log; report what changed since ``cutoff``.
 
-    Writes the stored table and the refreshed table; returns one row per user with
-    a current rating: the current fingerprint and whether the profile was rebuilt.
+    The first run stores the profiles as of the cutoff and refreshes those; later runs start from
+    the table that the last one left.  Returns one row per user with a current rating: the current
+    fingerprint, and whether the profile as of the cutoff is out of date.
     """
-    c = catalog(spark, base_dir)
-    actions = c.user_actions
+    actions = catalog(spark, base_dir).user_actions
     # The cutoff is a UTC wall time, whatever the session's time zone.
     instant = datetime.fromisoformat(cutoff).replace(tzinfo=timezone.utc)
-    before = user_state(ST.effects(actions.where(F.col("ts") < F.lit(instant))))
-    root = output_dir(spark, "profiles", out_root)
-    stored_fp = PR.profile_fingerprint(before.ratings, before.moods, before.dismissed)
-    stored = write_parquet(profiles_of(spark, base_dir, before).join(stored_fp, "user_id"), f"{root}/v0")
-    table, flags = refresh_profiles(spark, base_dir, stored, user_state(ST.effects(actions)), force)
-    write_parquet(table, f"{root}/v1")
-    return flags
+    before = user_state(durable(ST.effects(actions.where(F.col("ts") < F.lit(instant)))))
+    now = user_state(durable(ST.effects(actions)))
+    if Versions(spark, base_dir, out_root).current("profiles") is None:
+        refresh_profiles(spark, base_dir, before, root=out_root)
+    refresh_profiles(spark, base_dir, now, force, out_root)
+    prints = PR.profile_fingerprint(before.ratings, before.moods, before.dismissed)
+    return changed_profiles(prints.join(PR.rating_users(before.ratings), "user_id", "left_semi"), now, force)
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
