@@ -41,6 +41,28 @@ def validate_label_columns(labels: DataFrame) -> DataFrame:
     return labels
 
 
+def label_queue(keywords: DataFrame, labels: DataFrame, film_keywords: DataFrame, films: DataFrame, n: int = 3) -> DataFrame:
+    """Keywords whose name has no label, most used first, each with its ``n`` most popular films' overviews.
+
+    Films with a blank overview count as uses but are no examples. At most ``n`` films of a keyword
+    leave a task, and overviews are fetched for those only.
+    """
+    open_ = keywords.join(labels.select(F.col("keyword_name").alias("name")), "name", "left_anti").select("keyword_id", "name")
+    told = F.coalesce(F.col("overview").rlike("[^ \\t\\r\\n]"), F.lit(False))
+    uses = film_keywords.join(open_.select("keyword_id"), "keyword_id", "left_semi").join(
+        films.select("film_id", "popularity", told.alias("_told")), "film_id")
+    counts = uses.groupBy("keyword_id").agg(F.count(F.lit(1)).alias("movie_count"))
+    popular = Window.partitionBy("keyword_id").orderBy(F.desc_nulls_last("popularity"), F.asc("film_id"))
+    examples = (uses.where("_told").withColumn("_n", F.row_number().over(popular)).where(F.col("_n") <= n)
+                .join(films.select("film_id", "overview"), "film_id").groupBy("keyword_id")
+                .agg(F.array_sort(F.collect_list(F.struct("_n", "film_id", "overview"))).alias("_e")))
+    placed = global_positions(open_.join(counts, "keyword_id"), [F.desc("movie_count"), F.asc("keyword_id")], out="_at")
+    return placed.join(examples, "keyword_id", "left").select(
+        "keyword_id", "name", "movie_count", (F.col("_at") + 1).cast("long").alias("position"),
+        F.coalesce("_e.film_id", F.array().cast("array<bigint>")).alias("film_ids"),
+        F.coalesce("_e.overview", F.array().cast("array<string>")).alias("overviews"))
+
+
 def single_label_keywords(labels: DataFrame) -> DataFrame:
     """Rows of type ``single`` with their mood; any mood outside the seven fails the job."""
     single = validate_label_columns(labels).where(F.col("assignment_type") == "single").select(

@@ -205,6 +205,11 @@ def backfill_candidates(ratings: DataFrame, docs: DataFrame, films: DataFrame,
         F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
 
 
+def _flatrate_ids(offer: Column) -> Column:
+    """The distinct provider ids of one country's flat-rate offer, ascending; null without an offer."""
+    return F.array_sort(F.array_distinct(F.filter(F.transform(offer["flatrate"], lambda p: p["provider_id"]), lambda i: i.isNotNull())))
+
+
 def watchlist_page(listing: DataFrame, docs: DataFrame, countries: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every listed film with the offers in its user's country, the watch link, runtime and trailer.
 
@@ -217,11 +222,35 @@ def watchlist_page(listing: DataFrame, docs: DataFrame, countries: DataFrame, su
     # As many ids as there are providers at most.
     own = subscriptions.groupBy("user_id").agg(F.collect_set("provider_id").alias("own"))
     offer = F.try_element_at("watch_providers", "country")
-    ids = F.array_sort(F.array_distinct(F.filter(F.transform(offer["flatrate"], lambda p: p["provider_id"]), lambda i: i.isNotNull())))
     rows = (listing.select("user_id", "film_id", "position").join(countries.select("user_id", "country"), "user_id", "left")
             .join(own, "user_id", "left").join(films, "film_id", "left"))
     return rows.select(
         "user_id", "film_id", "position", "runtime_text", "trailer_key", offer["link"].alias("link"),
-        F.coalesce(ids, F.array().cast("array<int>")).alias("provider_ids"), "own").select(
+        F.coalesce(_flatrate_ids(offer), F.array().cast("array<int>")).alias("provider_ids"), "own").select(
         "user_id", "film_id", "position", "runtime_text", "trailer_key", "link", "provider_ids",
         F.coalesce(F.arrays_overlap("own", "provider_ids"), F.lit(False)).alias("subscribed"))
+
+
+def offer_changes(listed: DataFrame, details: DataFrame, countries: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Providers that a listed film gained or lost in its user's country between its last two documents.
+
+    Films with a single document have no rows. At most two documents of a film leave a task.
+    """
+    latest = Window.partitionBy("film_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    pair = (details.select("film_id", "fetched_at", "fetch_id", "watch_providers")
+            .withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= 2)
+            .groupBy("film_id").agg(F.max_by("watch_providers", -F.col("_n")).alias("_new"),
+                                    F.max_by("watch_providers", "_n").alias("_old"), F.count(F.lit(1)).alias("_docs"))
+            .where(F.col("_docs") == 2))
+    none = F.array().cast("array<int>")
+    new, old = (F.coalesce(_flatrate_ids(F.try_element_at(c, "country")), none) for c in ["_new", "_old"])
+    found = (listed.select("user_id", "film_id").join(countries.select("user_id", "country"), "user_id", "left")
+             .join(pair, "film_id").select("user_id", "film_id", new.alias("_now"), old.alias("_then")))
+
+    def marked(ids: Column, change: str) -> Column:
+        return F.transform(ids, lambda i: F.struct(i.alias("provider_id"), F.lit(change).alias("change")))
+
+    changes = F.concat(marked(F.array_except("_now", "_then"), "added"), marked(F.array_except("_then", "_now"), "removed"))
+    own = subscriptions.select("user_id", "provider_id").distinct().withColumn("subscribed", F.lit(True))
+    return found.select("user_id", "film_id", F.inline(changes)).join(own, ["user_id", "provider_id"], "left").select(
+        "user_id", "film_id", "provider_id", "change", F.coalesce("subscribed", F.lit(False)).alias("subscribed"))

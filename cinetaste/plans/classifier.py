@@ -15,6 +15,12 @@ def single_label_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.single_label_keywords(catalog(spark, base_dir).keyword_labels)
 
 
+def keyword_label_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worksheet for the next hand labels: unlabelled keywords by use, with overviews to judge them by."""
+    c = catalog(spark, base_dir)
+    return CL.label_queue(c.keywords, c.keyword_labels, c.film_keywords, c.films)
+
+
 def label_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.label_distribution(catalog(spark, base_dir).keyword_labels)
 
@@ -276,3 +282,14 @@ select rank::int as rank, true_mood, predicted_mood, count::bigint as count,
        (select avg(case when mood <> predicted then 1.0 else 0.0 end) from pred)::double as error_rate
 from (select *, row_number() over (order by count desc, true_mood, predicted_mood) as rank from e) where rank <= 10
 """
+
+KEYWORD_LABEL_QUEUE_SQL = """
+with uses as (select k.keyword_id, k.name, f.film_id, f.overview, f.popularity, regexp_matches(coalesce(f.overview, ''), '[^ \\t\\r\\n]') as told
+  from keywords k join film_keywords using (keyword_id) join films f using (film_id)
+  where k.name not in (select keyword_name from keyword_labels)),
+best as (select *, row_number() over (partition by keyword_id, told order by popularity desc nulls last, film_id) as n from uses)
+select keyword_id, name, count(*) as movie_count, row_number() over (order by count(*) desc, keyword_id) as position,
+       coalesce(list(film_id order by n) filter (told and n <= 3), []) as film_ids,
+       coalesce(list(overview order by n) filter (told and n <= 3), []) as overviews
+from best group by 1, 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import details as DT
 from ..operators import state as ST
+from ..operators.retrieval import postered
 from .common import catalog, output_dir, write_parquet
 from .state import EFFECTS_CTE
 
@@ -76,6 +77,15 @@ def watchlist_page_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return DT.watchlist_page(ST.current_watchlist(eff, c.films), latest(spark, base_dir), countries, ST.current_subscriptions(eff))
 
 
+def watchlist_offer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films on watchlists that came to or left a provider in the user's country since the previous fetch."""
+    c = catalog(spark, base_dir)
+    eff = ST.effects(c.user_actions)
+    countries = ST.resolve_locales(ST.active_users(eff), ST.current_preferences(eff), c.locales)
+    listed = ST.watchlist_state(eff).join(postered(c.films).select("film_id"), "film_id", "left_semi")
+    return DT.offer_changes(listed, c.film_details, countries, ST.current_subscriptions(eff))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
 LATEST_CTE = """

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import diagnostics as DG
 from ..operators import features as FE
+from ..operators.products import best_products
+from ..session import durable
 from .common import catalog
 from .features import (
-    BAYESIAN_QUALITY_SQL, DECADE_ONEHOT_SQL, GENRE_MULTIHOT_SQL, LANGUAGE_ONEHOT_SQL, POPULARITY_NORM_SQL,
+    BAYESIAN_QUALITY_SQL, DECADE_ONEHOT_SQL, GENRE_MULTIHOT_SQL, KEYWORD_TFIDF_SQL, LANGUAGE_ONEHOT_SQL, POPULARITY_NORM_SQL,
     RUNTIME_NORM_SQL,
 )
 
@@ -37,6 +40,15 @@ def film_similarity(spark: SparkSession, base_dir: str, film_ids: list[int] | No
     return DG.film_similarity(FE.genre_multihot(c.films, c.film_genres, c.genres), ids)
 
 
+def similar_films(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every film, the ``k`` films whose keywords are most like its own."""
+    c = catalog(spark, base_dir)
+    cells = durable(FE.keyword_tfidf(c.films, c.film_keywords).select(F.col("film_id").alias("row"), F.col("keyword_id").alias("term"), F.col("weight").alias("value")))
+    itself = cells.select("row", F.col("row").alias("col")).distinct()
+    return best_products(cells, cells.withColumnRenamed("row", "col"), itself, k).select(
+        F.col("row").alias("film_id"), F.col("rank").cast("int").alias("rank"), F.col("col").alias("similar_film_id"), F.col("value").alias("similarity"))
+
+
 def quality_histogram(spark: SparkSession, base_dir: str, bins: int = 100) -> DataFrame:
     """Bayesian quality in equal-width bins, last bin closed, with mean and exact median."""
     return DG.quality_histogram(spark, FE.bayesian_quality(catalog(spark, base_dir).films), bins)
@@ -44,6 +56,14 @@ def quality_histogram(spark: SparkSession, base_dir: str, bins: int = 100) -> Da
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------
 
+SIMILAR_FILMS_SQL = "with w as materialized (" + KEYWORD_TFIDF_SQL + """),
+s as (select a.film_id, b.film_id as other, round(sum(a.weight * b.weight), 9) as v
+      from w a join w b using (keyword_id) where a.film_id <> b.film_id group by 1, 2)
+select film_id, rank::int as rank, other as similar_film_id, v as similarity from (
+  select *, row_number() over (partition by film_id order by v desc, other) as rank from s where v > 0)
+where rank <= 10
+"""
+
 QUALITY_HISTOGRAM_SQL = "with quality as (" + BAYESIAN_QUALITY_SQL + """),
 st as (select min(quality) as lo, max(quality) as hi, avg(quality) as mean, median(quality) as median
        from quality),
