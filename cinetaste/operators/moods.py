@@ -155,8 +155,7 @@ def combine_mood_signals(genre: DataFrame, keyword: DataFrame,
 
 # --- text emotion -----------------------------------------------------------------------
 
-# Default English emotion lexicon: cue word -> emotion label.  A deliberately small,
-# transparent stand-in for a trained text emotion model; pass ``model`` to use one.
+# English cue words by emotion, for words that tagged films say nothing about.
 DEFAULT_LEXICON = {
     "joy": ["happy", "joy", "love", "delight", "fun", "laugh", "cheer", "wonderful", "funny", "celebrate"],
     "neutral": ["story", "life", "world", "discover", "journey", "explore", "learn", "history", "mystery", "life"],
@@ -168,30 +167,68 @@ DEFAULT_LEXICON = {
 }
 
 
-def lexicon_table(spark, lexicon: dict[str, list[str]] | None = None) -> DataFrame:
-    lex = lexicon or DEFAULT_LEXICON
-    rows = sorted({(w, K.EMOTION_TO_MOOD[label]) for label, words in lex.items() for w in words})
-    return spark.createDataFrame(rows, "token string, mood string")
+#: Weight of a cue word for its mood, as the logarithm of how much likelier the mood becomes.
+CUE_WEIGHT = 2.0
 
+#: Standard deviations by which a word's films must differ from all films before the word counts.
+CLEAR_CASE = 4.0
 
-def lexicon_emotion_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Share of lexicon hits per mood among a text's tokens (zeros with no hit).
 
-    Tokens are lower-cased word runs; the lexicon is a small broadcast table, so the
-    join is map-side and every text is scored where it lives.
+def cue_words(spark, lexicon: dict[str, list[str]] | None = None) -> DataFrame:
+    """``token, weights`` of a list of cue words, with one weight per mood."""
+    moods: dict[str, set[str]] = {}
+    for label, words in (lexicon or DEFAULT_LEXICON).items():
+        for w in words:
+            moods.setdefault(w, set()).add(K.EMOTION_TO_MOOD[label])
+    rows = [(w, [CUE_WEIGHT if m in found else 0.0 for m in K.MOODS]) for w, found in sorted(moods.items())]
+    return spark.createDataFrame(rows, "token string, weights array<double>")
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """``film_id, token``: the distinct lower-case words of each text."""
+    words = F.array_distinct(F.split(F.lower(F.col("text")), r"[^\p{L}\p{N}']+"))
+    return texts.select("film_id", F.explode(words).alias("token")).where(F.col("token") != "")
+
+
+def learned_words(texts: DataFrame, tags: DataFrame, cues: DataFrame, prior_films: float = 10.0) -> DataFrame:
+    """``token, weights``: what words say about moods, learned from the moods that users tagged films with.
+
+    ``tags`` has ``film_id, mood``; every tagged film counts once, its tags as shares. A word's weight for
+    a mood is the logarithm of the mood's share among films with the word over that among all films, drawn
+    towards 0 by ``prior_films`` ordinary films. It is 0 unless the difference is clear, so texts that have
+    nothing to do with moods teach nothing. ``cues`` fill in for words that were not learned.
     """
-    tokens = texts.select("film_id", F.explode(
-        F.split(F.lower(F.col("text")), r"[^\p{L}\p{N}']+")).alias("token"))
-    hits = tokens.join(F.broadcast(lexicon), "token")
-    per = hits.groupBy("film_id").agg(
-        F.array(*[F.count(F.when(F.col("mood") == m, 1)).cast("double") for m in K.MOODS]).alias("_c"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    return texts.select("film_id").join(per, "film_id", "left").select(
-        "film_id",
-        F.when(F.col("_n") > 0, F.transform("_c", lambda x: x / F.col("_n")))
-        .otherwise(zeros(len(K.MOODS))).alias("scores"),
-    )
+    tagged = tags.where(F.col("mood").isin(K.MOODS)).groupBy("film_id").agg(
+        *[(F.count(F.when(F.col("mood") == m, 1)) / F.count(F.lit(1))).alias(m) for m in K.MOODS])
+    usual = tagged.join(texts.select("film_id"), "film_id", "left_semi").agg(*[F.avg(m).alias(m) for m in K.MOODS]).first()
+    found = _words(texts).distinct().join(tagged, "film_id").groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in K.MOODS])
+
+    def weight(m: str) -> Column:
+        p = usual[m] or 0.0
+        if not 0 < p < 1:
+            return F.lit(0.0)
+        # Half a film and one unit of variance keep rare words from passing by chance.
+        clear = F.abs(F.col(m) - F.col("n") * p) - 0.5 >= CLEAR_CASE * F.sqrt(F.col("n") * (p * (1 - p)) + 1)
+        return F.when(clear, F.log((F.col(m) + prior_films * p) / ((F.col("n") + prior_films) * p))).otherwise(0.0)
+
+    learned = found.select("token", F.array(*[weight(m) for m in K.MOODS]).alias("weights")).where(
+        F.exists("weights", lambda w: w != 0))
+    return learned.unionByName(cues.join(learned.select("token"), "token", "left_anti"))
+
+
+def word_emotion_scores(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``film_id, scores``: mood probabilities from the weights of a text's distinct words.
+
+    A text without any telling word gets zeros.
+    """
+    sums = _words(texts).join(words, "token").groupBy("film_id").agg(
+        F.array(*[F.sum(F.col("weights")[i]) for i in range(len(K.MOODS))]).alias("_w"))
+    powers = sums.select("film_id", F.transform("_w", lambda w: F.exp(w - F.array_max("_w"))).alias("_p"))
+    total = F.aggregate("_p", F.lit(0.0), lambda a, x: a + x)
+    scores = powers.select("film_id", F.transform("_p", lambda x: x / total).alias("_s"))
+    return texts.select("film_id").join(scores, "film_id", "left").select(
+        "film_id", F.coalesce("_s", zeros(len(K.MOODS))).alias("scores"))
 
 
 def model_emotion_scores(texts: DataFrame, make_predictor, batch_size: int = 64) -> DataFrame:
@@ -209,14 +246,14 @@ def model_emotion_scores(texts: DataFrame, make_predictor, batch_size: int = 64)
     return texts.select("film_id", udf(F.col("text")).alias("scores"))
 
 
-def text_emotion_signal(films: DataFrame, reviews: DataFrame, lexicon: DataFrame | None = None,
+def text_emotion_signal(films: DataFrame, reviews: DataFrame, words: DataFrame | None = None,
                         make_predictor=None) -> DataFrame:
     """Overview and review mood scores per film; films without text get zeros."""
     ov_t, rv_t = overview_texts(films), review_texts(films, reviews)
     if make_predictor is not None:
         ov, rv = model_emotion_scores(ov_t, make_predictor), model_emotion_scores(rv_t, make_predictor)
     else:
-        ov, rv = lexicon_emotion_scores(ov_t, lexicon), lexicon_emotion_scores(rv_t, lexicon)
+        ov, rv = word_emotion_scores(ov_t, words), word_emotion_scores(rv_t, words)
     z = zeros(len(K.MOODS))
     return (
         films.select("film_id")

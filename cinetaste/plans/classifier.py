@@ -9,6 +9,7 @@ from ..operators import classify as CL
 from ..operators import moods as MO
 from ..sources.versions import Versions
 from .common import catalog, inputs_key
+from .moods import emotion_words
 
 
 def single_label_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,9 +198,9 @@ def film_mood_build(spark: SparkSession, base_dir: str, out_root: str | None = N
     genre = MO.genre_mood_signal(c.films, c.film_genres, c.genres)
     weights = keyword_mood_map_of(spark, base_dir)
     keyword = MO.keyword_mood_signal(c.films, c.film_keywords, c.keywords, weights)
-    lex = MO.lexicon_table(spark)
-    ov = MO.lexicon_emotion_scores(MO.overview_texts(c.films), lex)
-    rv = MO.lexicon_emotion_scores(MO.review_texts(c.films, c.film_reviews), lex)
+    words = emotion_words(spark, base_dir)
+    ov = MO.word_emotion_scores(MO.overview_texts(c.films), words)
+    rv = MO.word_emotion_scores(MO.review_texts(c.films, c.film_reviews), words)
     scores = MO.combine_mood_signals(genre, keyword, ov, rv)
     tables = Versions(spark, base_dir, out_root)
     path = tables.write("film-moods", scores)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import diagnostics as DG
 from ..operators import moods as MO
 from ..operators import state as ST
+from ..session import durable
 from .common import catalog
 
 
@@ -45,9 +46,17 @@ def review_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return MO.review_texts(c.films, c.film_reviews)
 
 
+def emotion_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What words say about moods, learned from the overviews and reviews of films that users tagged."""
+    c = catalog(spark, base_dir)
+    texts = MO.overview_texts(c.films).unionByName(MO.review_texts(c.films, c.film_reviews))
+    tags = ST.current_mood_reactions(ST.effects(c.user_actions))
+    return durable(MO.learned_words(texts, tags, MO.cue_words(spark)))
+
+
 def text_emotion_signal(spark: SparkSession, base_dir: str) -> DataFrame:
     c = catalog(spark, base_dir)
-    return MO.text_emotion_signal(c.films, c.film_reviews, MO.lexicon_table(spark))
+    return MO.text_emotion_signal(c.films, c.film_reviews, emotion_words(spark, base_dir))
 
 
 def mood_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
