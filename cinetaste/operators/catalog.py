@@ -35,7 +35,7 @@ def latest_rows(parts: list[DataFrame]) -> DataFrame:
     if len(parts) == 1:
         return parts[0]
     numbered = reduce(DataFrame.unionByName, (p.withColumn("_part", F.lit(i)) for i, p in enumerate(parts)))
-    return numbered.groupBy("film_id").agg(F.max_by(F.struct(*VALUES), "_part").alias("v")).select("film_id", "v.*")
+    return numbered.groupBy("film_id").agg(F.max_by(F.struct(*[c for c in parts[0].columns if c != "film_id"]), "_part").alias("v")).select("film_id", "v.*")
 
 
 def not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def merge_crew(docs: DataFrame, limit: int = 20) -> DataFrame:
                 F.col("e.popularity").alias("popularity"), F.col("e.profile_path").alias("profile_path"))
 
 
-def normalize_details(docs: DataFrame) -> DataFrame:
-    """Stored detail rows: scalars plus id/name arrays in document order."""
+def normalize_details(docs: DataFrame, *more: str) -> DataFrame:
+    """Stored detail rows: scalars plus id/name arrays in document order, and the columns ``more`` as they are."""
     cast20 = F.slice(F.coalesce(F.col("credits.cast"), F.array()), 1, 20)
     return docs.select(
         "film_id", "fetch_id",
@@ -75,6 +75,7 @@ def normalize_details(docs: DataFrame) -> DataFrame:
         F.transform(merged_crew(_crew(F.col("credits.crew"))), lambda e: e["person_id"]).alias("crew_ids"),
         F.transform(F.coalesce("production_countries", F.array()), lambda c: c["iso_3166_1"]).alias("country_codes"),
         F.transform(F.coalesce("keywords", F.array()), lambda k: k["id"]).alias("keyword_ids"),
+        *more,
     )
 
 

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as CT
 from ..operators.details import latest_documents
-from ..sources.versions import Versions
+from ..sources.versions import MOST_PARTS, Versions
 from .common import catalog
 from .details import LATEST_CTE
 
-#: After this many tables of changes the whole catalog is written again, so that reading it stays cheap.
-MOST_PARTS = 10
-
-
 def stored_catalog(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame | None:
     """The catalog that earlier refreshes of this folder left, or None."""
     tables = Versions(spark, base_dir, out_root)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from ..operators import details as DT
 from ..operators import state as ST
+from ..operators.catalog import latest_rows
 from ..operators.retrieval import postered
-from .common import catalog, output_dir, write_parquet
+from ..session import durable
+from ..sources.versions import MOST_PARTS, Versions
+from .common import catalog
 from .state import EFFECTS_CTE
 
 
@@ -16,14 +19,47 @@ def latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return DT.latest_documents(catalog(spark, base_dir).film_details)
 
 
+def _newest(details: DataFrame) -> DataFrame:
+    """``film_id, fetched_at, fetch_id`` of each film's latest document."""
+    last = F.max(F.struct("fetched_at", "fetch_id")).alias("_last")
+    return details.groupBy("film_id").agg(last).select("film_id", "_last.fetched_at", "_last.fetch_id")
+
+
 def film_details_load(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Normalize the latest document per film and write the details table.
+    """Bring the stored details up to the latest document of every film, and return them.
 
-    The table is written in full for this snapshot of documents, so an older row
-    for a film is replaced rather than appended beside the new one.
+    The table outlives the run. A later run normalizes only films whose latest document it lacks; their
+    new rows replace the older ones. Without such films nothing is written.
     """
-    rows = DT.normalize_details(latest(spark, base_dir))
-    return write_parquet(rows, output_dir(spark, "film-details", out_root))
+    details = catalog(spark, base_dir).film_details
+    newest = _newest(details)
+    _store_details(spark, base_dir, newest, out_root)
+    stored = stored_film_details(spark, base_dir, out_root)
+    return stored.join(newest.select("film_id"), "film_id", "left_semi").drop("fetched_at")
+
+
+def stored_film_details(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame | None:
+    """The normalized details that earlier runs stored for this folder, one row per film, or None."""
+    tables = Versions(spark, base_dir, out_root)
+    version = tables.current("film-details")
+    return latest_rows(tables.read(version)) if version else None
+
+
+def _store_details(spark: SparkSession, base_dir: str, wanted: DataFrame, out_root: str | None) -> None:
+    """Store the latest documents of the films in ``wanted`` (``film_id, fetched_at, fetch_id``) that are not stored yet."""
+    tables = Versions(spark, base_dir, out_root)
+    version, stored = tables.current("film-details"), stored_film_details(spark, base_dir, out_root)
+    details = catalog(spark, base_dir).film_details
+    if stored is not None:
+        due = durable(wanted.join(stored, ["film_id", "fetched_at", "fetch_id"], "left_anti"))
+        if due.isEmpty():
+            return
+        wanted = due
+    docs = DT.latest_documents(details.join(wanted.select("film_id"), "film_id", "left_semi"))
+    folders = [*(version.folders if version else []), tables.write("film-details", DT.normalize_details(docs, "fetched_at"))]
+    if len(folders) > MOST_PARTS:
+        folders = [tables.write("film-details", latest_rows([spark.read.parquet(f) for f in folders]))]
+    tables.publish("film-details", folders, after=version)
 
 
 def merge_crew(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,21 +67,14 @@ def merge_crew(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_details(spark: SparkSession, base_dir: str, stored_ids: list[int] | None = None,
-                     out_root: str | None = None, details_table: str | None = None) -> DataFrame:
-    """Rated films without stored details; fill those that have a document.
-
-    The filled films' normalized rows are appended to ``details_table`` (the table
-    ``film_details_load`` wrote), or to a new table when none is given.
-    """
+                     out_root: str | None = None) -> DataFrame:
+    """Rated films without stored details; those that have a document are added to the stored details."""
     c = catalog(spark, base_dir)
     ratings = ST.current_ratings(ST.effects(c.user_actions))
     stored = (spark.createDataFrame([(int(i),) for i in stored_ids], "film_id bigint")
               if stored_ids else None)
     status = DT.backfill_candidates(ratings, c.film_details, c.films, stored)
-    docs = DT.latest_documents(c.film_details).join(status.where("filled").select("film_id"), "film_id", "left_semi")
-    path = details_table or output_dir(spark, "film-details", out_root)
-    docs_rows = DT.normalize_details(docs)
-    docs_rows.write.mode("append").parquet(path)
+    _store_details(spark, base_dir, _newest(c.film_details).join(status.where("filled"), "film_id", "left_semi"), out_root)
     return status
 
 

@@ -20,6 +20,9 @@ from ..session import ensure_checkpoint_dir
 
 OUTPUT_CONF = "spark.cinetaste.output.dir"
 
+#: After this many tables of changes a stored table is written again as a whole, so that reading it stays cheap.
+MOST_PARTS = 10
+
 
 @dataclass
 class Version:

@@ -8,8 +8,10 @@ import tempfile
 
 import pytest
 
+from cinetaste.operators.details import latest_documents, normalize_details
 from cinetaste.sources.catalog import read_table
 from cinetaste.sources.files import read_labeled_keywords, read_mood_map
+from compare import data_dir
 
 
 def test_labeled_keywords_tsv(spark):
@@ -46,3 +48,12 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([("FR",)], "code string").write.parquet(str(tmp_path / "locales.parquet"))
     with pytest.raises(ValueError, match="english_name, kind"):
         read_table(spark, str(tmp_path), "locales")
+
+
+def test_detail_documents_read_from_json(spark, tmp_path):
+    docs = read_table(spark, data_dir("sf0.001"), "film_details")
+    docs.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(str(tmp_path / "film_details.json"))
+    again = read_table(spark, str(tmp_path), "film_details", fmt="json")
+    assert again.schema == docs.schema
+    rows = [normalize_details(latest_documents(d), "fetched_at") for d in (docs, again)]
+    assert rows[0].exceptAll(rows[1]).isEmpty() and rows[0].count() == rows[1].count() > 0
