@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cinetaste.operators import features as FE
-from cinetaste.operators.svd import truncated_svd
+from cinetaste.operators.svd import _Blocks, truncated_svd
 from cinetaste.plans.common import catalog
 from compare import data_dir
 
@@ -83,3 +83,14 @@ def test_more_columns_than_rows_and_no_rows(spark):
     m, ids = _dense(df, "a", "b", "v")
     _check(truncated_svd(df, "a", "b", "v", k=20), m, ids, 20)
     assert truncated_svd(df.limit(0), "a", "b", "v").k == 0
+
+
+def test_products_over_blocks_of_rows_match_numpy(spark):
+    rng = np.random.default_rng(6)
+    m = (rng.random((90, 40)) < .2) * rng.normal(size=(90, 40))
+    v = rng.normal(size=(40, 3))
+    x = spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "r long, c long, v double")
+    vectors = spark.createDataFrame([(j, v[j].tolist()) for j in range(40)], "c long, vec array<double>")
+    found = {r["c"]: r["vec"] for r in _Blocks(x).squared(vectors, 2, ((vectors, -1),)).collect()}
+    assert np.allclose([found[j] for j in range(40)], 2 * m.T @ m @ v - v)
+    assert np.allclose(_Blocks(x).gram(vectors, 3), v.T @ m.T @ m @ v)
