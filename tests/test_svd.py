@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
@@ -94,3 +97,14 @@ def test_products_over_blocks_of_rows_match_numpy(spark):
     found = {r["c"]: r["vec"] for r in _Blocks(x).squared(vectors, 2, ((vectors, -1),)).collect()}
     assert np.allclose([found[j] for j in range(40)], 2 * m.T @ m @ v - v)
     assert np.allclose(_Blocks(x).gram(vectors, 3), v.T @ m.T @ m @ v)
+
+
+def test_flat_spectrum_settles_and_leaves_few_steps_on_disk(spark):
+    """One strong direction above many of nearly the same strength: the filters must still tell them apart."""
+    rng = np.random.default_rng(8)
+    m = (rng.random((400, 150)) < .1) * (1 + .1 * rng.normal(size=(400, 150)))
+    df = spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "a long, b long, v double")
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
+    _close(truncated_svd(df, "a", "b", "v", k=10, exact_side=0), m, 10)
+    assert len(set(folder.glob("rdd-*")) - before) <= 12
