@@ -108,3 +108,24 @@ def test_flat_spectrum_settles_and_leaves_few_steps_on_disk(spark):
     before = set(folder.glob("rdd-*"))
     _close(truncated_svd(df, "a", "b", "v", k=10, exact_side=0), m, 10)
     assert len(set(folder.glob("rdd-*")) - before) <= 12
+
+
+def test_small_matrix_takes_a_few_jobs_and_gives_the_same_as_blocks(spark):
+    """Tasks that get the whole matrix take their vectors through all passes of a filter, with no job for each pass."""
+    rng = np.random.default_rng(8)
+    m = (rng.random((400, 150)) < .1) * (1 + .1 * rng.normal(size=(400, 150)))
+    df = spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "a long, b long, v double")
+
+    def fitted(**how):
+        spark.sparkContext.setJobGroup(f"fit {how}", "a fit")
+        fit = truncated_svd(df, "a", "b", "v", k=10, exact_side=0, **how)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {how}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        _close(fit, m, 10)
+        return fit, jobs
+
+    whole, jobs = fitted()
+    assert jobs <= 60
+    blocks, more_jobs = fitted(whole_cells=0)
+    assert jobs < more_jobs / 2
+    assert np.allclose(whole.singular_values, blocks.singular_values, rtol=0, atol=1e-4 * whole.singular_values[0])
