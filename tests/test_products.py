@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from cinetaste.operators import products
@@ -28,6 +31,19 @@ def test_best_products_equal_a_dense_product(spark, block_cells, at_once):
     assert set(found) == want and len(found) == len(want)
 
 
+def test_rows_that_share_few_terms_cost_no_more_than_their_products():
+    """100,000 rows against as many columns, each pair of neighbours with one term: all pairs would take minutes."""
+    n = 100_000
+    ids = np.arange(n)
+    left = pd.DataFrame({"row": np.append(ids, 5), "term": np.append(ids // 2, 4), "value": np.append(np.ones(n), np.nan)})
+    began = time.process_time()
+    found = products._best_of_block(left, pd.DataFrame({"term": ids // 2, "col": ids, "value": np.full(n, .5)}), 1, products.AT_ONCE)
+    assert time.process_time() - began < 10
+    want = pd.DataFrame({"row": ids, "col": ids // 2 * 2, "value": .5})
+    want.loc[5, "col"] = 5  # the pair 5, 4 is barred
+    pd.testing.assert_frame_equal(found.sort_values("row", ignore_index=True), want)
+
+
 def test_products_of_nothing_are_empty(spark):
     left, right = spark.createDataFrame([], "row long, term long, value double"), spark.createDataFrame([(1, 1, 1.0)], "term long, col long, value double")
     assert products.best_products(left, right, spark.createDataFrame([], "row long, col long"), 5).isEmpty()
